@@ -1,0 +1,29 @@
+"""Joins against lookup tables whose size is checked before broadcasting.
+
+A lookup side is broadcast only after counting it: within the bound every
+executor gets a copy and the large side is never shuffled; beyond it the join
+falls back to a shuffled join, where adaptive execution splits skewed
+partitions of a hot key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup side may hold and still be broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def size_checked(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Cache ``small``, count it, and mark it for broadcast when within ``max_rows``."""
+    small = small.persist()
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    return small
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
+                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to a lookup table, broadcasting it only within a proven size."""
+    return big.join(size_checked(small, max_rows), on, how)
