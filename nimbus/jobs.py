@@ -9,7 +9,9 @@ the session's warehouse root; see :mod:`nimbus.session`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nimbus.plans import analytics, climate, csv_audit, forecast, quality
 from nimbus.plans import observations as obs_plans
 from nimbus.plans import pipeline
 from nimbus.plans import reports
@@ -17,7 +19,13 @@ from nimbus.plans import runlog as runlog_plans
 from nimbus.plans import star
 from nimbus.plans import summary as summary_plans
 from nimbus.sources.tables import SourceTables
-from nimbus.sources.warehouse import WAREHOUSE, Warehouse
+from nimbus.sources.warehouse import STAGING, WAREHOUSE, Warehouse
+
+# Trained models and their test scores live in their own layer.
+MODELS = "models"
+
+# Load time that separates "old" from "new" rows in load comparisons.
+DEFAULT_LOAD_CUTOFF = "2024-07-01 00:00:00"
 
 
 def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -138,3 +146,224 @@ def run_log_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return runlog_plans.stage_duration_stats(run_log_current(spark, source_dir))
+
+
+# --- climate analyses ---------------------------------------------------------------
+
+def location_daily_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.location_daily_means(conformed_observations(spark, source_dir))
+
+
+def monthly_climate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.monthly_climate_summary(location_daily_means(spark, source_dir))
+
+
+def rolling_7day_rainfall(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.rolling_7day_rainfall(location_daily_means(spark, source_dir))
+
+
+def temperature_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.temperature_anomaly(location_daily_means(spark, source_dir))
+
+
+def longest_dry_spell(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.longest_dry_spell(location_daily_means(spark, source_dir))
+
+
+def heatwave_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.heatwave_events(location_daily_means(spark, source_dir))
+
+
+def record_temperatures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.record_temperatures(conformed_observations(spark, source_dir))
+
+
+def wettest_locations_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.wettest_locations_by_month(monthly_climate_summary(spark, source_dir))
+
+
+def region_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.region_daily_rollup(location_daily_means(spark, source_dir),
+                                       _tables(spark, source_dir).weather_locations())
+
+
+def growing_degree_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.growing_degree_days(location_daily_means(spark, source_dir))
+
+
+def monthly_rainfall_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.monthly_rainfall_pivot(monthly_climate_summary(spark, source_dir))
+
+
+def temperature_trend_slope(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.temperature_trend_slope(monthly_climate_summary(spark, source_dir))
+
+
+def year_over_year_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.year_over_year_temperature(monthly_climate_summary(spark, source_dir))
+
+
+def rain_persistence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.rain_persistence(location_daily_means(spark, source_dir))
+
+
+def rain_probability_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    conformed = conformed_observations(spark, source_dir)
+    return climate.rain_probability_calibration(summary_plans.daily_summary(conformed),
+                                                climate.location_daily_means(conformed))
+
+
+def location_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return climate.location_freshness(conformed_observations(spark, source_dir),
+                                      _tables(spark, source_dir).weather_locations())
+
+
+# --- distributions, wind, outliers and sampling ------------------------------------------
+
+def approx_temperature_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_temperature_quantiles(conformed_observations(spark, source_dir))
+
+
+def approx_distinct_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_stations(conformed_observations(spark, source_dir))
+
+
+def sampled_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sampled_observations(conformed_observations(spark, source_dir))
+
+
+def station_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.station_outlier_flags(conformed_observations(spark, source_dir))
+
+
+def wind_rose(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.wind_rose(conformed_observations(spark, source_dir))
+
+
+def wind_shift_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.wind_shift_matrix(conformed_observations(spark, source_dir))
+
+
+def pressure_tendency_rain_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.pressure_tendency_rain_rate(conformed_observations(spark, source_dir))
+
+
+def diurnal_temperature_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.diurnal_temperature_range(conformed_observations(spark, source_dir))
+
+
+def missing_temperature_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.missing_temperature_fill(conformed_observations(spark, source_dir))
+
+
+def neighbouring_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.neighbouring_locations(_tables(spark, source_dir).weather_locations())
+
+
+def summary_load_diff(spark: SparkSession, source_dir: str,
+                      cutoff: str = DEFAULT_LOAD_CUTOFF) -> DataFrame:
+    """What loading the rows from ``cutoff`` on changed in the daily summary."""
+    t = _tables(spark, source_dir)
+    obs, locations = t.weather_obs(), t.weather_locations()
+    before = obs.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    old = summary_plans.daily_summary(obs_plans.conformed_observations(before, locations))
+    new = summary_plans.daily_summary(obs_plans.conformed_observations(obs, locations))
+    return analytics.summary_load_diff(old, new)
+
+
+# --- forecasting views and groupings ---------------------------------------------------------
+
+def rain_tomorrow_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train, save the model, record test AUC and accuracy, return the scored test rows."""
+    wh = Warehouse(spark)
+    scored, metrics = forecast.rain_tomorrow_classifier(
+        conformed_observations(spark, source_dir), wh.path(MODELS, "rain_tomorrow_classifier"))
+    report = spark.createDataFrame([(float(metrics["auc"]), float(metrics["accuracy"]))],
+                                   "test_auc double, test_accuracy double")
+    wh.replace(report, MODELS, "rain_tomorrow_classifier_metrics")
+    return scored
+
+
+def analog_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.analog_days(location_daily_means(spark, source_dir))
+
+
+def location_climate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.location_climate_clusters(location_daily_means(spark, source_dir))
+
+
+def location_rain_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.location_rain_correlation(location_daily_means(spark, source_dir))
+
+
+# --- data quality ---------------------------------------------------------------------
+
+def exact_duplicate_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.exact_duplicate_reports(_tables(spark, source_dir).weather_obs())
+
+
+def correction_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.correction_history(_tables(spark, source_dir).weather_obs())
+
+
+def ingestion_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.ingestion_volume_by_day(_tables(spark, source_dir).weather_obs())
+
+
+def observation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate the delivered reports and write the quarantined ones with their reasons."""
+    t = _tables(spark, source_dir)
+    wh = Warehouse(spark)
+    wh.replace(quality.observation_quarantine(t.weather_obs(), t.weather_locations()),
+               STAGING, "observation_quarantine")
+    return wh.read(STAGING, "observation_quarantine")
+
+
+def station_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.station_coverage(conformed_observations(spark, source_dir))
+
+
+def station_location_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.station_location_mismatch(conformed_observations(spark, source_dir))
+
+
+def station_day_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.station_day_gaps(conformed_observations(spark, source_dir))
+
+
+def conflicting_station_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.conflicting_station_reports(conformed_observations(spark, source_dir))
+
+
+def rain_label_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.rain_label_consistency(conformed_observations(spark, source_dir))
+
+
+def rain_today_rule_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.rain_today_rule_check(conformed_observations(spark, source_dir))
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(conformed_observations(spark, source_dir))
+
+
+def column_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.column_quality_profile(_tables(spark, source_dir).weather_obs())
+
+
+# --- delivered CSV files -------------------------------------------------------------------
+
+def csv_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csv_audit.csv_load_report(_tables(spark, source_dir).obs_csv_lines())
+
+
+def csv_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csv_audit.csv_header_drift(_tables(spark, source_dir).obs_csv_lines())
+
+
+def csv_file_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csv_audit.csv_file_duplicates(_tables(spark, source_dir).obs_csv_lines())
+
+
+def csv_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csv_audit.csv_type_inference(_tables(spark, source_dir).obs_csv_lines())
