@@ -8,10 +8,13 @@ the session's warehouse root; see :mod:`nimbus.session`.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.plans import analytics, climate, csv_audit, forecast, quality
+from nimbus.plans import analytics, climate, csv_audit, forecast, publish, quality
 from nimbus.plans import observations as obs_plans
 from nimbus.plans import pipeline
 from nimbus.plans import reports
@@ -19,7 +22,8 @@ from nimbus.plans import runlog as runlog_plans
 from nimbus.plans import star
 from nimbus.plans import summary as summary_plans
 from nimbus.sources.tables import SourceTables
-from nimbus.sources.warehouse import STAGING, WAREHOUSE, Warehouse
+from nimbus.sources.warehouse import PRESENTATION, STAGING, WAREHOUSE, Warehouse
+from nimbus.streaming import rainfall_stream, runlog_stream, summary_stream
 
 # Trained models and their test scores live in their own layer.
 MODELS = "models"
@@ -27,6 +31,10 @@ MODELS = "models"
 # Load time that separates "old" from "new" rows in load comparisons.
 DEFAULT_LOAD_CUTOFF = "2024-07-01 00:00:00"
 
+# Date range a backfill recomputes by default (inclusive).
+DEFAULT_BACKFILL_FIRST = "2022-01-01"
+DEFAULT_BACKFILL_LAST = "2022-03-31"
+
 
 def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
@@ -367,3 +375,77 @@ def csv_file_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_audit.csv_type_inference(_tables(spark, source_dir).obs_csv_lines())
+
+
+# --- maintaining and exporting the published summary ------------------------------------
+
+def incremental_summary_merge(spark: SparkSession, source_dir: str,
+                              cutoff: str = DEFAULT_LOAD_CUTOFF) -> DataFrame:
+    """Publish the summary of rows loaded before ``cutoff``, then merge the later rows."""
+    t = _tables(spark, source_dir)
+    return publish.incremental_merge(Warehouse(spark), t.weather_obs(), t.weather_locations(),
+                                     dt.datetime.fromisoformat(cutoff))
+
+
+def summary_backfill_range(spark: SparkSession, source_dir: str,
+                           first: str = DEFAULT_BACKFILL_FIRST,
+                           last: str = DEFAULT_BACKFILL_LAST) -> DataFrame:
+    """Recompute and replace one date range of the published summary."""
+    wh = Warehouse(spark)
+    conformed = conformed_observations(spark, source_dir)
+    if not wh.exists(PRESENTATION, pipeline.SUMMARY_TABLE):
+        publish.publish_summary(wh, summary_plans.daily_summary(conformed))
+    return publish.backfill_range(wh, conformed, dt.date.fromisoformat(first),
+                                  dt.date.fromisoformat(last))
+
+
+def summary_folder_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the daily summary as a folder partitioned by year and month."""
+    wh = Warehouse(spark)
+    return publish.export_folder(spark, daily_summary(spark, source_dir),
+                                 f"{wh.root}/exports/weather_summary_daily")
+
+
+def summary_jdbc_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the daily summary to the relational table named by the session settings
+    ``spark.nimbus.jdbc.url``, ``.table``, ``.user`` and ``.password``, and read it back."""
+    url = spark.conf.get("spark.nimbus.jdbc.url", None)
+    if not url:
+        raise ValueError("set spark.nimbus.jdbc.url to the database that receives the summary")
+    props = {"user": spark.conf.get("spark.nimbus.jdbc.user", ""),
+             "password": spark.conf.get("spark.nimbus.jdbc.password", "")}
+    driver = spark.conf.get("spark.nimbus.jdbc.driver", None)
+    if driver:
+        props["driver"] = driver
+    table = spark.conf.get("spark.nimbus.jdbc.table", "weather_summary_daily")
+    return publish.export_jdbc(daily_summary(spark, source_dir), url, table, props)
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+def _stream_state(spark: SparkSession, source_dir: str, name: str) -> str:
+    """State folder of one streaming job for one source, under the warehouse root."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{Warehouse(spark).root}/streams/{name}/{tag}"
+
+
+def streaming_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep a live daily summary from the stream of reports; return it after catching up."""
+    wh = Warehouse(spark)
+    t = _tables(spark, source_dir)
+    state = _stream_state(spark, source_dir, "daily_summary")
+    return summary_stream.run_summary_stream(spark, wh, source_dir, t.weather_locations(), state,
+                                             table=f"weather_summary_daily_live_{state.rsplit('/', 1)[-1]}")
+
+
+def streaming_on_time_rainfall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily rainfall from reports arriving within 72 hours of the day's end."""
+    t = _tables(spark, source_dir)
+    return rainfall_stream.run_on_time_rainfall(spark, source_dir, t.weather_locations(),
+                                                _stream_state(spark, source_dir, "on_time_rainfall"))
+
+
+def run_log_streaming_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current run-log state from the stream of log writes, with runs stuck open flagged."""
+    return runlog_stream.run_log_stream(spark, source_dir,
+                                        _stream_state(spark, source_dir, "run_log"))
