@@ -230,3 +230,90 @@ def neighbouring_locations(locations: DataFrame, max_km: float = 150.0) -> DataF
     dist = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     return (cand.select("location_a", "location_b", dist.alias("distance_km"))
                 .where(F.col("distance_km") <= max_km))
+
+
+# --- the same queries in DuckDB SQL over ``conformed``, for tests ---------------------------
+
+WIND_ROSE_SQL = """
+SELECT location_key, wind_gust_dir, speed_band, count(*) AS reports,
+       count(*) / sum(count(*)) OVER (PARTITION BY location_key) AS share
+FROM (SELECT *, CASE WHEN wind_gust_speed >= 60 THEN '60+' WHEN wind_gust_speed >= 40 THEN '40-59'
+                     WHEN wind_gust_speed >= 20 THEN '20-39' ELSE '<20' END AS speed_band
+      FROM conformed
+      WHERE location_key IS NOT NULL AND wind_gust_dir <> 'Unknown' AND wind_gust_speed IS NOT NULL)
+GROUP BY 1, 2, 3
+"""
+
+WIND_SHIFT_MATRIX_SQL = """
+SELECT location_key, wind_dir9am AS dir_9am, wind_dir3pm AS dir_3pm, count(*) AS reports,
+       count(*) / sum(count(*)) OVER (PARTITION BY location_key, wind_dir9am) AS share_of_9am
+FROM conformed
+WHERE location_key IS NOT NULL AND wind_dir9am <> 'Unknown' AND wind_dir3pm <> 'Unknown'
+GROUP BY 1, 2, 3
+"""
+
+PRESSURE_TENDENCY_RAIN_RATE_SQL = """
+SELECT CASE WHEN c < -4 THEN 'falling_fast' WHEN c < -1 THEN 'falling' WHEN c <= 1 THEN 'steady'
+            ELSE 'rising' END AS tendency,
+       count(*) AS reports, avg(CASE WHEN rain_tomorrow = 'Yes' THEN 1.0 ELSE 0.0 END) AS rain_rate
+FROM (SELECT pressure3pm - pressure9am AS c, rain_tomorrow FROM conformed
+      WHERE pressure9am IS NOT NULL AND pressure3pm IS NOT NULL AND rain_tomorrow IN ('Yes', 'No'))
+GROUP BY 1
+"""
+
+DIURNAL_TEMPERATURE_RANGE_SQL = """
+SELECT location_key, CAST(date_trunc('month', obs_date) AS DATE) AS month, count(*) AS reports,
+       avg(max_temp - min_temp) AS mean_range, max(max_temp - min_temp) AS max_range,
+       count_if(max_temp - min_temp < 0) AS inverted
+FROM conformed
+WHERE location_key IS NOT NULL AND min_temp IS NOT NULL AND max_temp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STATION_OUTLIER_FLAGS_SQL = """
+WITH rows AS (SELECT obs_id, location_key, date_key, max_temp FROM conformed
+              WHERE location_key IS NOT NULL AND max_temp IS NOT NULL),
+groups AS (SELECT location_key, date_key, median(max_temp) AS m FROM rows
+           GROUP BY 1, 2 HAVING count(*) >= 5),
+spread AS (SELECT r.location_key, r.date_key, median(abs(r.max_temp - g.m)) AS mad
+           FROM rows r JOIN groups g USING (location_key, date_key) GROUP BY 1, 2)
+SELECT r.obs_id, r.location_key, r.date_key, r.max_temp,
+       CASE WHEN s.mad = 0 THEN NULL ELSE (r.max_temp - g.m) / (1.4826 * s.mad) END AS robust_z,
+       coalesce(abs(CASE WHEN s.mad = 0 THEN NULL ELSE (r.max_temp - g.m) / (1.4826 * s.mad) END) > 3.5,
+                false) AS outlier
+FROM rows r JOIN groups g USING (location_key, date_key) JOIN spread s USING (location_key, date_key)
+"""
+
+MISSING_TEMPERATURE_FILL_SQL = """
+WITH rows AS (SELECT obs_id, station_id, date_key, obs_date, max_temp FROM conformed
+              WHERE station_id IS NOT NULL),
+days AS (SELECT station_id, obs_date, avg(max_temp) AS v FROM rows WHERE max_temp IS NOT NULL
+         GROUP BY 1, 2),
+gaps AS (
+    SELECT r.obs_id, r.station_id, r.date_key, r.obs_date,
+           (SELECT arg_max(struct_pack(d := d.obs_date, v := d.v), d.obs_date) FROM days d
+             WHERE d.station_id = r.station_id AND d.obs_date < r.obs_date
+               AND d.obs_date >= r.obs_date - 7) AS b,
+           (SELECT arg_min(struct_pack(d := d.obs_date, v := d.v), d.obs_date) FROM days d
+             WHERE d.station_id = r.station_id AND d.obs_date > r.obs_date
+               AND d.obs_date <= r.obs_date + 7) AS a
+    FROM rows r WHERE r.max_temp IS NULL)
+SELECT obs_id, station_id, date_key,
+       CASE WHEN a IS NOT NULL AND b IS NOT NULL
+            THEN b.v + (a.v - b.v) * (obs_date - b.d) / (a.d - b.d) END AS filled_max_temp,
+       a IS NOT NULL AND b IS NOT NULL AS filled
+FROM gaps
+UNION ALL
+SELECT obs_id, station_id, date_key, max_temp, false FROM rows WHERE max_temp IS NOT NULL
+"""
+
+NEIGHBOURING_LOCATIONS_SQL = """
+SELECT * FROM (
+    SELECT a.location_key AS location_a, b.location_key AS location_b,
+           2 * 6371.0 * asin(sqrt(least(1.0,
+               power(sin(radians(b.latitude - a.latitude) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                 * power(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS distance_km
+    FROM weather_locations a JOIN weather_locations b ON a.location_key < b.location_key)
+WHERE distance_km <= 150.0
+"""

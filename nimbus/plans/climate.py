@@ -241,3 +241,160 @@ def location_freshness(conformed: DataFrame, locations: DataFrame) -> DataFrame:
     overall = F.max("latest_obs_date").over(Window.partitionBy(F.lit(0)))
     return rows.select("location_key", "latest_obs_date", "latest_ingested_at",
                        F.datediff(overall, F.col("latest_obs_date")).alias("days_behind"))
+
+
+# --- the same queries in DuckDB SQL, for tests -------------------------------------------
+# Each runs over a CTE named ``conformed`` (conformed observations); the ones
+# over daily means or monthly statistics define those CTEs from it first.
+
+LOCATION_DAILY_MEANS_SQL = """
+SELECT location_key, date_key, any_value(obs_date) AS obs_date, count(*) AS reports,
+       avg(min_temp) AS min_temp, avg(max_temp) AS max_temp,
+       avg(CASE WHEN rainfall >= 0 THEN rainfall END) AS rainfall,
+       avg(CASE WHEN humidity3pm BETWEEN 0 AND 100 THEN humidity3pm END) AS humidity3pm,
+       avg(pressure3pm) AS pressure3pm,
+       avg(CASE WHEN rainfall >= 0 THEN rainfall END) > 1.0 AS wet
+FROM conformed WHERE location_key IS NOT NULL
+GROUP BY location_key, date_key
+"""
+
+MONTHLY_CLIMATE_SUMMARY_SQL = """
+SELECT location_key, CAST(date_trunc('month', obs_date) AS DATE) AS month, count(*) AS days,
+       avg(max_temp) AS mean_max_temp, avg(min_temp) AS mean_min_temp,
+       max(max_temp) AS highest_max_temp, min(min_temp) AS lowest_min_temp,
+       sum(rainfall) AS total_rainfall, count_if(wet) AS wet_days
+FROM daily GROUP BY 1, 2
+"""
+
+
+def over_daily(sql: str) -> str:
+    """A query over ``daily`` (location daily means), given ``conformed``."""
+    return f"WITH daily AS ({LOCATION_DAILY_MEANS_SQL})\n{sql}"
+
+
+def over_monthly(sql: str) -> str:
+    """A query over ``monthly`` (monthly climate summary), given ``conformed``."""
+    return (f"WITH daily AS ({LOCATION_DAILY_MEANS_SQL}),\n"
+            f"monthly AS ({MONTHLY_CLIMATE_SUMMARY_SQL})\n{sql}")
+
+
+ROLLING_7DAY_RAINFALL_SQL = over_daily("""
+SELECT location_key, date_key,
+       sum(rainfall) OVER w AS rain_7d, count(rainfall) OVER w AS days_7d
+FROM daily
+WINDOW w AS (PARTITION BY location_key ORDER BY obs_date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+""")
+
+TEMPERATURE_ANOMALY_SQL = over_daily("""
+SELECT location_key, date_key, max_temp, normal_max_temp, max_temp - normal_max_temp AS anomaly,
+       CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE (max_temp - normal_max_temp) / sd END AS z_score
+FROM (SELECT *, avg(max_temp) OVER (PARTITION BY location_key, month(obs_date)) AS normal_max_temp,
+             stddev_samp(max_temp) OVER (PARTITION BY location_key, month(obs_date)) AS sd
+      FROM daily WHERE max_temp IS NOT NULL)
+""")
+
+LONGEST_DRY_SPELL_SQL = over_daily("""
+SELECT location_key, spell_days, start_date, end_date FROM (
+    SELECT location_key, count(*) AS spell_days, min(obs_date) AS start_date, max(obs_date) AS end_date,
+           row_number() OVER (PARTITION BY location_key ORDER BY count(*) DESC, min(obs_date)) AS rn
+    FROM (SELECT location_key, obs_date,
+                 obs_date - CAST(row_number() OVER (PARTITION BY location_key ORDER BY obs_date) AS INTEGER) AS grp
+          FROM daily WHERE wet = false)
+    GROUP BY location_key, grp)
+WHERE rn = 1
+""")
+
+HEATWAVE_EVENTS_SQL = over_daily("""
+SELECT location_key, min(obs_date) AS start_date, max(obs_date) AS end_date, count(*) AS days,
+       max(max_temp) AS peak_max_temp
+FROM (SELECT location_key, obs_date, max_temp,
+             obs_date - CAST(row_number() OVER (PARTITION BY location_key ORDER BY obs_date) AS INTEGER) AS grp
+      FROM daily WHERE max_temp >= 35.0)
+GROUP BY location_key, grp HAVING count(*) >= 3
+""")
+
+RECORD_TEMPERATURES_SQL = """
+SELECT location_key,
+       max(max_temp) AS record_high,
+       arg_min(obs_date, (-max_temp, obs_date)) FILTER (WHERE max_temp IS NOT NULL) AS record_high_date,
+       min(min_temp) AS record_low,
+       arg_min(obs_date, (min_temp, obs_date)) FILTER (WHERE min_temp IS NOT NULL) AS record_low_date
+FROM conformed WHERE location_key IS NOT NULL GROUP BY location_key
+"""
+
+WETTEST_LOCATIONS_BY_MONTH_SQL = over_monthly("""
+SELECT month, location_key, total_rainfall, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT *, rank() OVER (PARTITION BY month ORDER BY total_rainfall DESC) AS rank
+    FROM monthly WHERE total_rainfall IS NOT NULL)
+WHERE rank <= 5
+""")
+
+REGION_DAILY_ROLLUP_SQL = over_daily("""
+SELECT 'region' AS level, l.region, d.date_key, count(*) AS locations,
+       avg(d.max_temp) AS mean_max_temp, sum(d.rainfall) AS total_rainfall
+FROM daily d JOIN weather_locations l USING (location_key) GROUP BY l.region, d.date_key
+UNION ALL
+SELECT 'all', NULL, d.date_key, count(*), avg(d.max_temp), sum(d.rainfall)
+FROM daily d JOIN weather_locations l USING (location_key) GROUP BY d.date_key
+""")
+
+GROWING_DEGREE_DAYS_SQL = over_daily("""
+SELECT location_key, date_key, gdd,
+       sum(gdd) OVER (PARTITION BY location_key, year(obs_date) ORDER BY obs_date) AS gdd_to_date
+FROM (SELECT *, coalesce(greatest(0.0, (min_temp + max_temp) / 2 - 10.0), 0.0) AS gdd FROM daily)
+""")
+
+MONTHLY_RAINFALL_PIVOT_SQL = over_monthly("""
+SELECT location_key, CAST(year(month) AS INTEGER) AS year,
+       max(total_rainfall) FILTER (WHERE month(month) = 1) AS jan,
+       max(total_rainfall) FILTER (WHERE month(month) = 2) AS feb,
+       max(total_rainfall) FILTER (WHERE month(month) = 3) AS mar,
+       max(total_rainfall) FILTER (WHERE month(month) = 4) AS apr,
+       max(total_rainfall) FILTER (WHERE month(month) = 5) AS may,
+       max(total_rainfall) FILTER (WHERE month(month) = 6) AS jun,
+       max(total_rainfall) FILTER (WHERE month(month) = 7) AS jul,
+       max(total_rainfall) FILTER (WHERE month(month) = 8) AS aug,
+       max(total_rainfall) FILTER (WHERE month(month) = 9) AS sep,
+       max(total_rainfall) FILTER (WHERE month(month) = 10) AS oct,
+       max(total_rainfall) FILTER (WHERE month(month) = 11) AS nov,
+       max(total_rainfall) FILTER (WHERE month(month) = 12) AS dec,
+       sum(total_rainfall) AS annual
+FROM monthly GROUP BY 1, 2
+""")
+
+TEMPERATURE_TREND_SLOPE_SQL = over_monthly("""
+SELECT location_key, count(*) AS months, regr_slope(y, x) AS slope_per_year,
+       regr_intercept(y, x) AS intercept,
+       CASE WHEN max(y) = min(y) THEN NULL ELSE power(corr(y, x), 2) END AS r2
+FROM (SELECT location_key, year(month) + (month(month) - 1) / 12.0 AS x, mean_max_temp AS y
+      FROM monthly WHERE mean_max_temp IS NOT NULL)
+GROUP BY location_key HAVING count(*) >= 24
+""")
+
+YEAR_OVER_YEAR_TEMPERATURE_SQL = over_monthly("""
+SELECT m.location_key, m.month, m.mean_max_temp, p.mean_max_temp AS prior_mean_max_temp,
+       m.mean_max_temp - p.mean_max_temp AS change
+FROM monthly m LEFT JOIN monthly p
+  ON p.location_key = m.location_key AND p.month = m.month - INTERVAL 1 YEAR
+""")
+
+RAIN_PERSISTENCE_SQL = over_daily("""
+SELECT a.location_key,
+       count_if(a.wet) AS after_wet, count_if(NOT a.wet) AS after_dry,
+       CASE WHEN count_if(a.wet) > 0 THEN count_if(a.wet AND b.wet) / count_if(a.wet) END AS p_wet_after_wet,
+       CASE WHEN count_if(NOT a.wet) > 0 THEN count_if(NOT a.wet AND b.wet) / count_if(NOT a.wet) END
+           AS p_wet_after_dry
+FROM daily a JOIN daily b ON a.location_key = b.location_key AND b.obs_date = a.obs_date + 1
+WHERE a.wet IS NOT NULL AND b.wet IS NOT NULL
+GROUP BY a.location_key
+""")
+
+LOCATION_FRESHNESS_SQL = """
+WITH latest AS (
+    SELECT location_key, max(obs_date) AS latest_obs_date, max(ingested_at) AS latest_ingested_at
+    FROM conformed WHERE location_key IS NOT NULL GROUP BY 1)
+SELECT l.location_key, latest_obs_date, latest_ingested_at,
+       CAST((SELECT max(latest_obs_date) FROM latest) - latest_obs_date AS INTEGER) AS days_behind
+FROM weather_locations l LEFT JOIN latest USING (location_key)
+"""

@@ -101,3 +101,36 @@ def csv_type_inference(lines: DataFrame) -> DataFrame:
     return (names.join(agg, "column_name", "left")
                  .select("column_name", inferred.alias("inferred_type"),
                          F.coalesce(F.col("non_null"), F.lit(0)).cast("bigint").alias("non_null")))
+
+
+# --- the same audits in DuckDB SQL over ``obs_csv_lines``, for tests -----------------------
+
+CSV_HEADER_DRIFT_SQL = """
+WITH h AS (SELECT regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '') AS header
+           FROM obs_csv_lines WHERE line_no = 1),
+std AS (SELECT ['Date','Location','MinTemp','MaxTemp','Rainfall','Evaporation','Sunshine','WindGustDir',
+                'WindGustSpeed','WindDir9am','WindDir3pm','WindSpeed9am','WindSpeed3pm','Humidity9am',
+                'Humidity3pm','Pressure9am','Pressure3pm','Cloud9am','Cloud3pm','Temp9am','Temp3pm',
+                'RainToday','RainTomorrow'] AS s)
+SELECT header, count(*) AS files, string_split(header, ',') AS columns,
+       list_filter(any_value(s), lambda x: NOT list_contains(string_split(header, ','), x)) AS missing,
+       list_filter(string_split(header, ','), lambda x: NOT list_contains(any_value(s), x)) AS extra,
+       list_filter(string_split(header, ','), lambda x: list_contains(any_value(s), x))
+           <> list_filter(any_value(s), lambda x: list_contains(string_split(header, ','), x)) AS reordered
+FROM h, std GROUP BY header
+"""
+
+CSV_FILE_DUPLICATES_SQL = """
+WITH c AS (
+    SELECT f.file_name,
+           coalesce(string_agg(regexp_replace(l.line, '\\r$', ''), chr(10) ORDER BY l.line_no), '') AS content,
+           count(l.line_no) AS n
+    FROM (SELECT DISTINCT file_name FROM obs_csv_lines) f
+    LEFT JOIN obs_csv_lines l ON l.file_name = f.file_name AND l.line_no > 1
+    GROUP BY f.file_name)
+SELECT file_name, group_size, first_file FROM (
+    SELECT file_name, count(*) OVER (PARTITION BY content, n) AS group_size,
+           min(file_name) OVER (PARTITION BY content, n) AS first_file
+    FROM c)
+WHERE group_size >= 2
+"""

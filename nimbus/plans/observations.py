@@ -104,3 +104,62 @@ def location_name_resolution(obs: DataFrame, locations: DataFrame) -> DataFrame:
                .withColumnRenamed("location", "spelling"))
     return (counts.join(mapping, counts["raw_location"].eqNullSafe(mapping["spelling"]), "left")
                   .select("raw_location", "rows", "location_key", "canonical"))
+
+
+# Conformed observations in DuckDB SQL over the delivered tables, used by the
+# tests as an independent statement of the cleaning rules.
+CONFORMED_OBSERVATIONS_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingested_at DESC) AS rn
+    FROM weather_obs
+), cur AS (
+    SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
+), canon AS (
+    SELECT lower(nfc_normalize(trim(regexp_replace(nfc_normalize(location), '\\s+', ' ', 'g')))) AS k,
+           min(location_key) AS location_key
+    FROM weather_locations GROUP BY 1
+), prepared AS (
+    SELECT cur.*,
+           trim(obs_date) AS d_txt,
+           lower(nfc_normalize(trim(regexp_replace(nfc_normalize(location), '\\s+', ' ', 'g')))) AS lk
+    FROM cur
+), typed AS (
+    SELECT p.*,
+           CASE WHEN regexp_full_match(d_txt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN CAST(try_strptime(d_txt, '%Y-%m-%d') AS DATE)
+                WHEN regexp_full_match(d_txt, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                     THEN CAST(try_strptime(d_txt, '%d/%m/%Y') AS DATE) END AS d
+    FROM prepared p
+)
+SELECT obs_id, station_id,
+       CASE WHEN lk IN ('', 'na') THEN NULL ELSE canon.location_key END AS location_key,
+       d AS obs_date,
+       CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key,
+       CASE WHEN isnan(min_temp) THEN NULL ELSE min_temp END AS min_temp,
+       CASE WHEN isnan(max_temp) THEN NULL ELSE max_temp END AS max_temp,
+       CASE WHEN isnan(rainfall) THEN NULL ELSE rainfall END AS rainfall,
+       CASE WHEN isnan(evaporation) THEN NULL ELSE evaporation END AS evaporation,
+       CASE WHEN isnan(sunshine) THEN NULL ELSE sunshine END AS sunshine,
+       CASE WHEN upper(trim(wind_gust_dir)) IN ('N','NNE','NE','ENE','E','ESE','SE','SSE','S','SSW','SW','WSW','W','WNW','NW','NNW')
+            THEN upper(trim(wind_gust_dir)) ELSE 'Unknown' END AS wind_gust_dir,
+       CASE WHEN isnan(wind_gust_speed) THEN NULL ELSE wind_gust_speed END AS wind_gust_speed,
+       CASE WHEN upper(trim(wind_dir9am)) IN ('N','NNE','NE','ENE','E','ESE','SE','SSE','S','SSW','SW','WSW','W','WNW','NW','NNW')
+            THEN upper(trim(wind_dir9am)) ELSE 'Unknown' END AS wind_dir9am,
+       CASE WHEN upper(trim(wind_dir3pm)) IN ('N','NNE','NE','ENE','E','ESE','SE','SSE','S','SSW','SW','WSW','W','WNW','NW','NNW')
+            THEN upper(trim(wind_dir3pm)) ELSE 'Unknown' END AS wind_dir3pm,
+       CASE WHEN isnan(wind_speed9am) THEN NULL ELSE wind_speed9am END AS wind_speed9am,
+       CASE WHEN isnan(wind_speed3pm) THEN NULL ELSE wind_speed3pm END AS wind_speed3pm,
+       CASE WHEN isnan(humidity9am) THEN NULL ELSE humidity9am END AS humidity9am,
+       CASE WHEN isnan(humidity3pm) THEN NULL ELSE humidity3pm END AS humidity3pm,
+       CASE WHEN isnan(pressure9am) THEN NULL ELSE pressure9am END AS pressure9am,
+       CASE WHEN isnan(pressure3pm) THEN NULL ELSE pressure3pm END AS pressure3pm,
+       CASE WHEN isnan(cloud9am) THEN NULL ELSE cloud9am END AS cloud9am,
+       CASE WHEN isnan(cloud3pm) THEN NULL ELSE cloud3pm END AS cloud3pm,
+       CASE WHEN isnan(temp9am) THEN NULL ELSE temp9am END AS temp9am,
+       CASE WHEN isnan(temp3pm) THEN NULL ELSE temp3pm END AS temp3pm,
+       CASE lower(trim(rain_today)) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' ELSE 'Unknown' END AS rain_today,
+       CASE lower(trim(rain_tomorrow)) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' ELSE 'Unknown' END AS rain_tomorrow,
+       ingested_at
+FROM typed LEFT JOIN canon ON typed.lk = canon.k
+WHERE d IS NOT NULL
+"""

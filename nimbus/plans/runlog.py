@@ -82,3 +82,42 @@ def stage_duration_stats(current: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds)").alias("median_seconds"),
         F.max("seconds").alias("max_seconds"),
     )
+
+
+# --- the same queries in DuckDB SQL over ``etl_log_writes``, for tests ----------------------
+
+RUN_LOG_CURRENT_SQL = """
+WITH w AS (SELECT DISTINCT * FROM etl_log_writes),
+o AS (SELECT log_id, arg_min(process_name, written_at) AS process_name, min(written_at) AS start_time
+      FROM w WHERE write_seq = 0 GROUP BY 1),
+c AS (SELECT log_id, arg_max(status, write_seq) AS status, arg_max(written_at, write_seq) AS end_time,
+             arg_max(records_loaded, write_seq) AS records_loaded, arg_max(message, write_seq) AS message
+      FROM w WHERE write_seq >= 1 GROUP BY 1)
+SELECT o.log_id AS id, o.process_name, coalesce(c.status, 'running') AS status, o.start_time,
+       c.end_time, c.records_loaded, c.message
+FROM o LEFT JOIN c USING (log_id)
+"""
+
+RUN_LOG_ANOMALIES_SQL = """
+WITH w AS (SELECT DISTINCT * FROM etl_log_writes),
+r AS (SELECT log_id, count_if(write_seq = 0) AS opens, count_if(write_seq >= 1) AS closes,
+             arg_min(process_name, written_at) FILTER (WHERE write_seq = 0) AS process_name,
+             arg_max(status, write_seq) FILTER (WHERE write_seq >= 1) AS final_status
+      FROM w GROUP BY 1)
+SELECT log_id,
+       CASE WHEN closes > 0 AND opens = 0 THEN 'no_open'
+            WHEN opens > 0 AND closes = 0 THEN 'never_closed'
+            WHEN closes >= 2 THEN 'closed_twice' END AS anomaly,
+       process_name, closes, final_status
+FROM r WHERE (closes > 0 AND opens = 0) OR (opens > 0 AND closes = 0) OR closes >= 2
+"""
+
+STAGE_DURATION_STATS_SQL = f"""
+WITH cur AS ({RUN_LOG_CURRENT_SQL})
+SELECT process_name, CAST(date_trunc('month', start_time) AS DATE) AS month, count(*) AS runs,
+       count_if(status = 'failed') AS failed, count_if(status = 'running') AS still_running,
+       sum(records_loaded) FILTER (WHERE status = 'success') AS rows_loaded,
+       quantile_disc(epoch_us(end_time - start_time) / 1e6, 0.5) AS median_seconds,
+       max(epoch_us(end_time - start_time) / 1e6) AS max_seconds
+FROM cur GROUP BY 1, 2
+"""

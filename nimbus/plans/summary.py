@@ -71,3 +71,27 @@ def star_summary(fact: DataFrame, dim_condition: DataFrame, dim_date: DataFrame)
             .groupBy("location_key", "date_key", F.col("wind_gust_dir").alias("dominant_wind_dir"))
             .agg(*summary_measures(), F.avg(rain_score("rain_tomorrow")).alias("rain_probability"))
             .select(*SUMMARY_COLUMNS))
+
+
+def with_conformed_sql(conformed_sql: str, query: str) -> str:
+    """Put the conformed-observations SQL in front of a query over ``conformed``."""
+    query = query.strip()
+    if query.upper().startswith("WITH "):
+        return f"WITH conformed AS ({conformed_sql}),\n{query[5:]}"
+    return f"WITH conformed AS ({conformed_sql})\n{query}"
+
+
+# The daily summary in DuckDB SQL over conformed observations.
+DAILY_SUMMARY_SQL = """
+SELECT location_key, date_key,
+       avg((min_temp + max_temp) / 2) AS avg_temp,
+       max(max_temp) AS max_temp,
+       min(min_temp) AS min_temp,
+       avg((humidity9am + humidity3pm) / 2) AS avg_humidity,
+       sum(rainfall) AS total_rainfall,
+       wind_gust_dir AS dominant_wind_dir,
+       avg(CASE rain_tomorrow WHEN 'Yes' THEN 1.0::DOUBLE WHEN 'No' THEN 0.0::DOUBLE ELSE 0.5::DOUBLE END)
+           AS rain_probability
+FROM conformed
+GROUP BY location_key, date_key, wind_gust_dir
+"""
