@@ -50,7 +50,11 @@ def _month(col: str = "obs_date"):
 
 
 def monthly_climate_summary(daily: DataFrame) -> DataFrame:
-    """Per location and month: mean daily extremes, absolute extremes, rain and wet days."""
+    """Per location and month: mean daily extremes, absolute extremes, rain and wet days.
+
+    Every aggregate over no values is NULL, wet days included: a month whose
+    days all lack a wet flag has no wet-day count.
+    """
     return (daily.groupBy("location_key", _month().alias("month"))
             .agg(F.count(F.lit(1)).alias("days"),
                  F.avg("max_temp").alias("mean_max_temp"),
@@ -58,7 +62,7 @@ def monthly_climate_summary(daily: DataFrame) -> DataFrame:
                  F.max("max_temp").alias("highest_max_temp"),
                  F.min("min_temp").alias("lowest_min_temp"),
                  F.sum("rainfall").alias("total_rainfall"),
-                 F.count_if(F.col("wet")).alias("wet_days")))
+                 F.when(F.count("wet") > 0, F.count_if(F.col("wet"))).alias("wet_days")))
 
 
 def rolling_7day_rainfall(daily: DataFrame) -> DataFrame:
@@ -262,7 +266,8 @@ MONTHLY_CLIMATE_SUMMARY_SQL = """
 SELECT location_key, CAST(date_trunc('month', obs_date) AS DATE) AS month, count(*) AS days,
        avg(max_temp) AS mean_max_temp, avg(min_temp) AS mean_min_temp,
        max(max_temp) AS highest_max_temp, min(min_temp) AS lowest_min_temp,
-       sum(rainfall) AS total_rainfall, count_if(wet) AS wet_days
+       sum(rainfall) AS total_rainfall,
+       CASE WHEN count(wet) > 0 THEN count(*) FILTER (WHERE wet) END AS wet_days
 FROM daily GROUP BY 1, 2
 """
 

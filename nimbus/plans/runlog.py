@@ -88,10 +88,10 @@ def stage_duration_stats(current: DataFrame) -> DataFrame:
 
 RUN_LOG_CURRENT_SQL = """
 WITH w AS (SELECT DISTINCT * FROM etl_log_writes),
-o AS (SELECT log_id, arg_min(process_name, written_at) AS process_name, min(written_at) AS start_time
+o AS (SELECT log_id, arg_min_null(process_name, written_at) AS process_name, min(written_at) AS start_time
       FROM w WHERE write_seq = 0 GROUP BY 1),
-c AS (SELECT log_id, arg_max(status, write_seq) AS status, arg_max(written_at, write_seq) AS end_time,
-             arg_max(records_loaded, write_seq) AS records_loaded, arg_max(message, write_seq) AS message
+c AS (SELECT log_id, arg_max_null(status, write_seq) AS status, arg_max_null(written_at, write_seq) AS end_time,
+             arg_max_null(records_loaded, write_seq) AS records_loaded, arg_max_null(message, write_seq) AS message
       FROM w WHERE write_seq >= 1 GROUP BY 1)
 SELECT o.log_id AS id, o.process_name, coalesce(c.status, 'running') AS status, o.start_time,
        c.end_time, c.records_loaded, c.message
