@@ -15,6 +15,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+# Decimal places at which two distances count as equal.
+TIE_DECIMALS = 9
+
 
 def _standardise(x: np.ndarray) -> np.ndarray:
     mean = x.mean(axis=0)
@@ -34,16 +37,19 @@ def earlier_neighbours(pdf: pd.DataFrame, entity: str, order: str, features: lis
     ent = pdf[entity].iloc[0] if len(pdf) else None
     out_key, out_rank, out_other, out_dist = [], [], [], []
     for i in range(1, len(pdf)):
-        d2 = ((z[:i] - z[i]) ** 2).sum(axis=1)
+        dist = np.sqrt(((z[:i] - z[i]) ** 2).sum(axis=1))
+        # Distances are compared at 1e-9 so that rounding noise does not break a true tie.
+        ranked = np.round(dist, TIE_DECIMALS)
         idx = np.arange(i)
         if i > k:
-            cut = np.partition(d2, k - 1)[k - 1]
-            idx = np.nonzero(d2 <= cut)[0]
-        best = idx[np.lexsort((-idx, d2[idx]))][:k]
+            cut = np.partition(ranked, k - 1)[k - 1]
+            idx = np.nonzero(ranked <= cut)[0]
+        # Nearest first; among equal distances the later day first.
+        best = idx[np.lexsort((-idx, ranked[idx]))][:k]
         out_key.extend([keys[i]] * len(best))
         out_rank.extend(range(1, len(best) + 1))
         out_other.extend(keys[best])
-        out_dist.extend(np.sqrt(d2[best]))
+        out_dist.extend(dist[best])
     return pd.DataFrame({entity: [ent] * len(out_key), order: out_key, "rank": out_rank,
                          "other": out_other, "distance": out_dist})
 

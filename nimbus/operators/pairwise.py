@@ -71,6 +71,9 @@ def pairwise_pearson(df: DataFrame, key: str, item: str, value: str,
     vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
     tol_a = F.lit(1e-12) * n * F.col("saa")
     tol_b = F.lit(1e-12) * n * F.col("sbb")
-    r = F.when((va > tol_a) & (vb > tol_b), cov / F.sqrt(va * vb))
+    r = cov / F.sqrt(va * vb)
+    # Rounding can push |r| a hair above 1; greatest/least skip NULLs, so clip only real values.
+    clipped = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+    pearson = F.when((va > tol_a) & (vb > tol_b), clipped)
     return sums.select(F.col("a").alias("item_a"), F.col("b").alias("item_b"),
-                       F.col("n").alias("shared"), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("pearson"))
+                       F.col("n").alias("shared"), pearson.alias("pearson"))
