@@ -172,3 +172,42 @@ def test_location_clusters_match_plain_lloyd(spark):
     z = (feats - feats.mean()) / feats.std(ddof=0)
     want = _lloyd({k: list(v) for k, v in z.iterrows()}, 6)
     assert got == {k: v[0] for k, v in want.items()}
+
+
+def test_neighbouring_locations_brute_force(spark):
+    rng = random.Random(8)
+    pts = [(i, rng.uniform(-89.5, 89.5), rng.uniform(-180, 180)) for i in range(300)]
+    pts += [(1000 + i, 60.0 + rng.uniform(-3, 3), 179.0 + rng.uniform(0, 1)) for i in range(20)]
+    pts += [(2000 + i, 60.0 + rng.uniform(-3, 3), -180.0 + rng.uniform(0, 1)) for i in range(20)]
+    pts += [(3000 + i, 89.0 + rng.uniform(0, 1), rng.uniform(-180, 180)) for i in range(20)]
+    df = spark.createDataFrame([(k, la, lo, "R", None) for k, la, lo in pts],
+                               "location_key long, latitude double, longitude double, region string, "
+                               "elevation_m double")
+    got = {(r.location_a, r.location_b) for r in analytics.neighbouring_locations(df, 150.0).collect()}
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[1]), math.radians(b[1])
+        dl = math.radians(b[2] - a[2])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
+
+    want = {(a[0], b[0]) for a in pts for b in pts if a[0] < b[0] and hav(a, b) <= 150.0}
+    assert got == want and len(want) > 50
+
+
+def test_rain_label_consistency_counts_pairs(spark):
+    from nimbus.plans import quality
+
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = [(1, d1, "Yes", "No"), (1, d1, "No", "No"), (1, d1, "Unknown", "No"),
+            (1, d2, "No", "Yes"), (1, d2, "No", "No"), (2, d1, "Yes", "No")]
+    df = spark.createDataFrame([(i, s, d, rt, rd) for i, (s, d, rt, rd) in enumerate(rows)],
+                               "obs_id long, station_id long, obs_date date, rain_tomorrow string, "
+                               "rain_today string")
+    (r,) = quality.rain_label_consistency(df).collect()
+    pairs = [(a[2], b[3]) for a in rows for b in rows
+             if a[0] == b[0] and b[1] == a[1] + dt.timedelta(days=1)]
+    known = [(x, y) for x, y in pairs if "Unknown" not in (x, y)]
+    assert (r.station_id, r.pairs, r.agree, r.disagree, r.unknown_pairs) == \
+        (1, len(known), sum(x == y for x, y in known), sum(x != y for x, y in known),
+         len(pairs) - len(known))
