@@ -96,6 +96,8 @@ REFERENCE_SQL: dict[str, str] = {
     "rain_today_rule_check": _conformed(quality.RAIN_TODAY_RULE_CHECK_SQL),
     "late_arrival_profile": _conformed(quality.LATE_ARRIVAL_PROFILE_SQL),
     "station_location_mismatch": _conformed(quality.STATION_LOCATION_MISMATCH_SQL),
+    "observation_quarantine": quality.OBSERVATION_QUARANTINE_SQL,
+    "column_quality_profile": quality.COLUMN_QUALITY_PROFILE_SQL,
     "run_log_current": runlog.RUN_LOG_CURRENT_SQL,
     "run_log_anomalies": runlog.RUN_LOG_ANOMALIES_SQL,
     "stage_duration_stats": runlog.STAGE_DURATION_STATS_SQL,
