@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions import conform as C
-from nimbus.operators.lookup import lookup_join, size_checked
+from nimbus.operators.lookup import DEFAULT_BROADCAST_ROWS, lookup_join
 from nimbus.operators.versions import latest_versions
 
 CONFORMED_COLUMNS = [
@@ -48,10 +48,16 @@ def canonical_location_keys(locations: DataFrame) -> DataFrame:
 
 def location_spelling_map(spellings: DataFrame, locations: DataFrame) -> DataFrame:
     """For each distinct raw spelling (column ``location``): its location_key and
-    canonical name, both NULL when it matches no reference location."""
+    canonical name, both NULL when it matches no reference location.
+
+    The canonical keys have at most one row per reference location, so the
+    reference list's row count (read from file metadata) bounds the broadcast.
+    """
     keyed = spellings.withColumn("match_key", C.location_match_key(F.col("location")))
-    return (keyed.join(size_checked(canonical_location_keys(locations)), "match_key", "left")
-                 .select("location", "location_key", "canonical"))
+    canon = canonical_location_keys(locations)
+    if locations.count() <= DEFAULT_BROADCAST_ROWS:
+        canon = F.broadcast(canon)
+    return keyed.join(canon, "match_key", "left").select("location", "location_key", "canonical")
 
 
 def attach_location_key(obs: DataFrame, locations: DataFrame, spellings_from: DataFrame | None = None) -> DataFrame:
