@@ -65,8 +65,14 @@ class SummaryStream:
         landed = self.landed()
         this = landed.where(F.col("batch") == batch_id)
         earlier = landed.where(F.col("batch") < batch_id)
-        ids = this.select("obs_id").distinct()
-        touched = this.unionByName(earlier.join(ids, "obs_id", "left_semi"))
+        ids = size_checked(this.select("obs_id").distinct())
+        # Find the landed partitions holding earlier versions of this batch's
+        # reports with a narrow scan (three columns), then read only those.
+        holders = (earlier.select("obs_id", "batch", "obs_month").join(ids, "obs_id", "left_semi")
+                          .select("batch", "obs_month").distinct())
+        replaced = earlier.join(size_checked(holders), ["batch", "obs_month"], "left_semi") \
+                          .join(ids, "obs_id", "left_semi")
+        touched = this.unionByName(replaced)
         keys = conform_rows(attach_location_key(touched.drop("obs_month", "batch"), self.locations))
         affected = size_checked(keys.select(*GROUP_KEY).distinct())
         months = months_of(affected)
