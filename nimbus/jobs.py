@@ -392,11 +392,11 @@ def summary_backfill_range(spark: SparkSession, source_dir: str,
                            last: str = DEFAULT_BACKFILL_LAST) -> DataFrame:
     """Recompute and replace one date range of the published summary."""
     wh = Warehouse(spark)
-    conformed = conformed_observations(spark, source_dir)
+    t = _tables(spark, source_dir)
     if not wh.exists(PRESENTATION, pipeline.SUMMARY_TABLE):
-        publish.publish_summary(wh, summary_plans.daily_summary(conformed))
-    return publish.backfill_range(wh, conformed, dt.date.fromisoformat(first),
-                                  dt.date.fromisoformat(last))
+        publish.publish_summary(wh, daily_summary(spark, source_dir))
+    return publish.backfill_range(wh, t.weather_obs(), t.weather_locations(),
+                                  dt.date.fromisoformat(first), dt.date.fromisoformat(last))
 
 
 def summary_folder_export(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,15 +66,35 @@ def publish_summary(wh: Warehouse, summary: DataFrame, table: str = SUMMARY_TABL
                                PRESENTATION, table, SUMMARY_PARTITIONS)
 
 
-def replace_groups(wh: Warehouse, conformed_all: DataFrame, affected: DataFrame,
+def current_rows_where(obs: DataFrame, locations: DataFrame, keep) -> DataFrame:
+    """Conformed observations restricted to rows satisfying ``keep``, without
+    running the version rule over the whole table.
+
+    A current version satisfies ``keep`` only if its report id has some row
+    that does, so the ids of rows that pass ``keep`` on their own are found
+    first (a scan with a broadcast lookup, no shuffle of the table); the
+    version rule then runs over all versions of those ids only.
+    """
+    from nimbus.plans.observations import attach_location_key, conform_rows, conformed_observations
+
+    keyed = conform_rows(attach_location_key(obs, locations))
+    ids = keep(keyed).select("obs_id").distinct()
+    versions = obs.join(size_checked(ids), "obs_id", "left_semi")
+    return keep(conformed_observations(versions, locations))
+
+
+def replace_groups(wh: Warehouse, obs: DataFrame, locations: DataFrame, affected: DataFrame,
                    table: str = SUMMARY_TABLE) -> int:
     """Recompute the (location_key, date_key) groups in ``affected`` from every
-    conformed row and put them in place of their old rows; groups that no
-    longer have rows disappear. ``affected`` may hold a NULL location key.
+    report and put them in place of their old rows; groups that no longer have
+    rows disappear. ``affected`` may hold a NULL location key.
     """
     affected = size_checked(affected.select(*GROUP_KEY).distinct())
-    rows = conformed_all.join(affected, null_safe_on(conformed_all, affected, GROUP_KEY), "left_semi")
-    recomputed = daily_summary(rows)
+
+    def in_groups(df: DataFrame) -> DataFrame:
+        return df.join(affected, null_safe_on(df, affected, GROUP_KEY), "left_semi")
+
+    recomputed = daily_summary(current_rows_where(obs, locations, in_groups))
     months = months_of(affected)
     current = wh.read(PRESENTATION, table)
     in_months = current.join(size_checked(months), SUMMARY_PARTITIONS, "left_semi")
@@ -82,15 +102,15 @@ def replace_groups(wh: Warehouse, conformed_all: DataFrame, affected: DataFrame,
     return rewrite_months(wh, months, kept, recomputed, table)
 
 
-def backfill_range(wh: Warehouse, conformed_all: DataFrame, first: dt.date, last: dt.date,
-                   table: str = SUMMARY_TABLE) -> DataFrame:
+def backfill_range(wh: Warehouse, obs: DataFrame, locations: DataFrame, first: dt.date,
+                   last: dt.date, table: str = SUMMARY_TABLE) -> DataFrame:
     """Recompute the summary for dates ``first``..``last`` (inclusive) and replace
     just those dates in the published summary. Returns the recomputed rows as
     published."""
     k1 = first.year * 10000 + first.month * 100 + first.day
     k2 = last.year * 10000 + last.month * 100 + last.day
     in_range = (F.col("date_key") >= k1) & (F.col("date_key") <= k2)
-    recomputed = daily_summary(conformed_all.where(in_range))
+    recomputed = daily_summary(current_rows_where(obs, locations, lambda df: df.where(in_range)))
     spark = wh.spark
     month_rows = []
     y, m = first.year, first.month
@@ -134,7 +154,7 @@ def incremental_merge(wh: Warehouse, obs: DataFrame, locations: DataFrame, cutof
     after = obs.where(F.col("ingested_at") >= c)
     publish_summary(wh, daily_summary(conformed_observations(before, locations)), table)
     affected = affected_groups(after, before, locations)
-    replace_groups(wh, conformed_observations(obs, locations), affected, table)
+    replace_groups(wh, obs, locations, affected, table)
     return wh.read(PRESENTATION, table).select(*SUMMARY_COLUMNS)
 
 
