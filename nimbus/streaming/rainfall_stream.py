@@ -20,6 +20,8 @@ neither loses nor double counts rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,28 +90,33 @@ class OnTimeRainfallStream:
             F.max(F.when(F.col("batch") < batch_id, F.col("max_ingested_at"))).alias("before")).first()
         self._emit(batch_id, clocks["before"], clocks["now"])
 
-    def _closed_days(self, landed: DataFrame, before, now) -> DataFrame:
-        day = parse_obs_date(F.col("obs_date"))
-        closes = _close_at(day)
-        cond = closes <= F.lit(now)
-        if before is not None:
-            cond = cond & (closes > F.lit(before))
-        return landed.where(cond)
+    def _current(self, rows: DataFrame, landed: DataFrame) -> DataFrame:
+        """The counted reports among ``rows`` that are the newest counted version
+        of their report id; other versions are found with a narrow scan."""
+        ids = size_checked(rows.select("obs_id").distinct())
+        latest = (landed.select("obs_id", "ingested_at").join(ids, "obs_id", "left_semi")
+                        .groupBy("obs_id").agg(F.max("ingested_at").alias("ingested_at")))
+        return (rows.join(latest, ["obs_id", "ingested_at"], "left_semi")
+                    .dropDuplicates(["obs_id"]).drop("obs_month", "batch"))
+
+    @staticmethod
+    def _months_between(first: dt.date, last: dt.date):
+        return (F.col("obs_month") >= first.year * 100 + first.month) & \
+               (F.col("obs_month") <= last.year * 100 + last.month)
 
     def _emit(self, batch_id: int, before, now) -> None:
         if now is None:
             return
         landed = self.spark.read.parquet(self._path("landed")).where(F.col("batch") <= batch_id)
-        closing = self._closed_days(landed, before, now)
-        ids = closing.select("obs_id").distinct()
-        versions = landed.join(size_checked(ids), "obs_id", "left_semi")
-        days = closing.select("obs_month").distinct()
-        versions = versions.join(F.broadcast(days), "obs_month", "left_semi")
-        out = daily_rainfall(versions.drop("obs_month", "batch"), self.locations)
-        keys = conform_rows(attach_location_key(closing.drop("obs_month", "batch"), self.locations)) \
-            .select("location_key", "date_key").distinct()
-        out = out.join(keys, [out["location_key"].eqNullSafe(keys["location_key"]),
-                              out["date_key"] == keys["date_key"]], "left_semi")
+        delay = dt.timedelta(days=1, hours=ON_TIME_HOURS)
+        last_day = (now - delay).date()
+        first_day = (before - delay).date() if before is not None else dt.date(1, 1, 1)
+        closes = _close_at(parse_obs_date(F.col("obs_date")))
+        cond = closes <= F.lit(now)
+        if before is not None:
+            cond = cond & (closes > F.lit(before))
+        closing = landed.where(self._months_between(first_day, last_day) & cond)
+        out = daily_rainfall(self._current(closing, landed), self.locations)
         self._write(out.select(*RAINFALL_COLUMNS).withColumn("batch", F.lit(batch_id)), "emitted", ["batch"])
 
     def emitted(self) -> DataFrame:
@@ -119,15 +126,10 @@ class OnTimeRainfallStream:
         """Days whose window is still open, from the reports counted so far."""
         landed = self.spark.read.parquet(self._path("landed"))
         now = self.spark.read.parquet(self._path("progress")).agg(F.max("max_ingested_at")).first()[0]
-        day = parse_obs_date(F.col("obs_date"))
-        still_open = landed.where(_close_at(day) > F.lit(now))
-        ids = still_open.select("obs_id").distinct()
-        versions = landed.join(size_checked(ids), "obs_id", "left_semi").drop("obs_month", "batch")
-        out = daily_rainfall(versions, self.locations)
-        keys = conform_rows(attach_location_key(still_open.drop("obs_month", "batch"), self.locations)) \
-            .select("location_key", "date_key").distinct()
-        return out.join(keys, [out["location_key"].eqNullSafe(keys["location_key"]),
-                               out["date_key"] == keys["date_key"]], "left_semi").select(*RAINFALL_COLUMNS)
+        first_day = (now - dt.timedelta(days=1, hours=ON_TIME_HOURS)).date()
+        still_open = landed.where(self._months_between(first_day, dt.date(9999, 12, 31))
+                                  & (_close_at(parse_obs_date(F.col("obs_date"))) > F.lit(now)))
+        return daily_rainfall(self._current(still_open, landed), self.locations).select(*RAINFALL_COLUMNS)
 
     def late_rows_dropped(self) -> int:
         return self.spark.read.parquet(self._path("progress")).agg(F.sum("late_rows")).first()[0] or 0
