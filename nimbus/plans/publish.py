@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from nimbus.operators.lookup import size_checked
 from nimbus.plans.pipeline import SUMMARY_PARTITIONS, SUMMARY_TABLE, with_summary_partitions
 from nimbus.plans.summary import SUMMARY_COLUMNS, daily_summary
+from nimbus.functions.timestamps import ntz_literal
 from nimbus.session import checkpoint_dir
 from nimbus.sources.warehouse import PRESENTATION, Warehouse
 
@@ -149,7 +150,7 @@ def incremental_merge(wh: Warehouse, obs: DataFrame, locations: DataFrame, cutof
     """
     from nimbus.plans.observations import conformed_observations
 
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = ntz_literal(cutoff)
     before = obs.where(F.col("ingested_at") < c)
     after = obs.where(F.col("ingested_at") >= c)
     publish_summary(wh, daily_summary(conformed_observations(before, locations)), table)

@@ -68,8 +68,8 @@ def stage_duration_stats(current: DataFrame) -> DataFrame:
 
     The lower median is the value at position ceil(n/2): ``percentile_disc(0.5)``.
     """
-    seconds = (F.unix_micros(F.col("end_time").cast("timestamp"))
-               - F.unix_micros(F.col("start_time").cast("timestamp"))) / 1e6
+    # Wall-clock difference of two zone-less timestamps, independent of the session zone.
+    seconds = F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time")) / 1e6
     rows = current.select(
         "process_name", "status", "records_loaded",
         F.trunc(F.col("start_time").cast("date"), "month").alias("month"),

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.functions.conform import parse_obs_date
+from nimbus.functions.timestamps import ntz_literal
 from nimbus.operators.lookup import size_checked
 from nimbus.plans.observations import attach_location_key, conform_rows
 from nimbus.sources.streams import stream_table
@@ -112,9 +113,9 @@ class OnTimeRainfallStream:
         last_day = (now - delay).date()
         first_day = (before - delay).date() if before is not None else dt.date(1, 1, 1)
         closes = _close_at(parse_obs_date(F.col("obs_date")))
-        cond = closes <= F.lit(now)
+        cond = closes <= ntz_literal(now)
         if before is not None:
-            cond = cond & (closes > F.lit(before))
+            cond = cond & (closes > ntz_literal(before))
         closing = landed.where(self._months_between(first_day, last_day) & cond)
         out = daily_rainfall(self._current(closing, landed), self.locations)
         self._write(out.select(*RAINFALL_COLUMNS).withColumn("batch", F.lit(batch_id)), "emitted", ["batch"])
@@ -128,7 +129,7 @@ class OnTimeRainfallStream:
         now = self.spark.read.parquet(self._path("progress")).agg(F.max("max_ingested_at")).first()[0]
         first_day = (now - dt.timedelta(days=1, hours=ON_TIME_HOURS)).date()
         still_open = landed.where(self._months_between(first_day, dt.date(9999, 12, 31))
-                                  & (_close_at(parse_obs_date(F.col("obs_date"))) > F.lit(now)))
+                                  & (_close_at(parse_obs_date(F.col("obs_date"))) > ntz_literal(now)))
         return daily_rainfall(self._current(still_open, landed), self.locations).select(*RAINFALL_COLUMNS)
 
     def late_rows_dropped(self) -> int:

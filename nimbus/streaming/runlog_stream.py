@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.functions.timestamps import ntz_literal
 from nimbus.plans.runlog import RUN_LOG_COLUMNS
 from nimbus.sources.streams import stream_table
 
@@ -46,7 +47,9 @@ def current_with_stuck(runs: DataFrame) -> DataFrame:
         F.when(closed, F.col("last_close.written_at")).alias("end_time"),
         F.when(closed, F.col("last_close.records_loaded")).alias("records_loaded"),
         F.when(closed, F.col("last_close.message")).alias("message"))
-    limit = F.lit(newest).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(STUCK_AFTER_HOURS))
+    if newest is None:
+        return rows.select(*RUN_LOG_COLUMNS, F.lit(False).alias("stuck"))
+    limit = ntz_literal(newest) - F.make_dt_interval(F.lit(0), F.lit(STUCK_AFTER_HOURS))
     stuck = (F.col("status") == "running") & (F.col("start_time") < limit)
     return rows.select(*RUN_LOG_COLUMNS, F.coalesce(stuck, F.lit(False)).alias("stuck"))
 

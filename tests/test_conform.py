@@ -122,3 +122,24 @@ def test_latest_versions_keeps_one_row_per_id(spark):
     hot = spark.range(0, 20000).select(F.lit(9).alias("obs_id"), F.lit(1).alias("ingested_at"),
                                         F.lit("copy").alias("v")).repartition(8)
     assert latest_versions(hot).count() == 1
+
+
+def test_durations_do_not_depend_on_the_session_zone(spark):
+    from nimbus.plans import quality, runlog
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        runs = spark.createDataFrame(
+            [(1, "extract", "success", dt.datetime(2024, 3, 10, 1), dt.datetime(2024, 3, 10, 4), 5, "ok")],
+            "id long, process_name string, status string, start_time timestamp_ntz, "
+            "end_time timestamp_ntz, records_loaded long, message string")
+        (r,) = runlog.stage_duration_stats(runs).collect()
+        assert r.max_seconds == 3 * 3600.0
+        rows = spark.createDataFrame(
+            [(1, dt.date(2024, 3, 9), dt.datetime(2024, 3, 10, 5))],
+            "location_key long, obs_date date, ingested_at timestamp_ntz")
+        (p,) = quality.late_arrival_profile(rows).collect()
+        assert p.max_lateness_hours == 5.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
