@@ -343,3 +343,34 @@ SELECT * FROM (
     FROM weather_locations a JOIN weather_locations b ON a.location_key < b.location_key)
 WHERE distance_km <= 150.0
 """
+
+# Load comparison in DuckDB SQL; ``{old}`` and ``{new}`` are daily-summary statements.
+SUMMARY_LOAD_DIFF_SQL = """
+WITH o AS ({old}), n AS ({new}),
+j AS (
+    SELECT coalesce(n.location_key, o.location_key) AS location_key,
+           coalesce(n.date_key, o.date_key) AS date_key,
+           coalesce(n.dominant_wind_dir, o.dominant_wind_dir) AS dominant_wind_dir,
+           o.date_key IS NOT NULL AS in_old, n.date_key IS NOT NULL AS in_new,
+           o.total_rainfall AS old_total_rainfall, n.total_rainfall AS new_total_rainfall,
+           o.avg_temp AS old_avg_temp, n.avg_temp AS new_avg_temp,
+           {differs} AS differs
+    FROM o FULL OUTER JOIN n
+      ON o.location_key IS NOT DISTINCT FROM n.location_key AND o.date_key = n.date_key
+     AND o.dominant_wind_dir IS NOT DISTINCT FROM n.dominant_wind_dir)
+SELECT location_key, date_key, dominant_wind_dir,
+       CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed' ELSE 'changed' END AS change,
+       old_total_rainfall, new_total_rainfall, old_avg_temp, new_avg_temp
+FROM j WHERE NOT in_old OR NOT in_new OR differs
+"""
+
+SUMMARY_DIFF_MEASURES = ["avg_temp", "max_temp", "min_temp", "avg_humidity", "total_rainfall",
+                         "rain_probability"]
+
+
+def summary_load_diff_sql(old_summary_sql: str, new_summary_sql: str) -> str:
+    """The load comparison over two daily-summary statements."""
+    terms = [f"((o.{m} IS NULL) <> (n.{m} IS NULL) OR coalesce(abs(o.{m} - n.{m}) > "
+             f"1e-9 * greatest(abs(o.{m}), abs(n.{m})), false))" for m in SUMMARY_DIFF_MEASURES]
+    return SUMMARY_LOAD_DIFF_SQL.format(old=old_summary_sql, new=new_summary_sql,
+                                        differs=" OR ".join(terms))

@@ -403,3 +403,24 @@ SELECT l.location_key, latest_obs_date, latest_ingested_at,
        CAST((SELECT max(latest_obs_date) FROM latest) - latest_obs_date AS INTEGER) AS days_behind
 FROM weather_locations l LEFT JOIN latest USING (location_key)
 """
+
+RAIN_PROBABILITY_CALIBRATION_SQL = """
+WITH s AS ({summary}),
+daily AS ({daily})
+SELECT least(floor(s.rain_probability * 10) / 10, 0.9) AS band, count(*) AS pairs,
+       avg(s.rain_probability) AS mean_probability, avg(CASE WHEN d.wet THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM s JOIN daily d
+  ON d.location_key = s.location_key
+ AND d.obs_date = CAST(strptime(CAST(s.date_key AS VARCHAR), '%Y%m%d') AS DATE) + 1
+WHERE s.location_key IS NOT NULL AND d.wet IS NOT NULL
+GROUP BY 1
+"""
+
+LOCATION_RAIN_CORRELATION_SQL = over_daily("""
+SELECT a.location_key AS location_a, b.location_key AS location_b, count(*) AS shared_days,
+       CASE WHEN stddev_pop(a.rainfall) = 0 OR stddev_pop(b.rainfall) = 0 THEN NULL
+            ELSE corr(a.rainfall, b.rainfall) END AS pearson
+FROM daily a JOIN daily b ON a.date_key = b.date_key AND a.location_key < b.location_key
+WHERE a.rainfall IS NOT NULL AND b.rainfall IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 30
+""")

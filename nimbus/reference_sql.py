@@ -50,6 +50,17 @@ SELECT *, CAST(date_key // 10000 AS INTEGER) AS year, CAST(date_key // 100 % 100
 FROM ({DAILY_SUMMARY_SQL})
 """)
 
+RAIN_PROBABILITY_CALIBRATION_SQL = _conformed(climate.RAIN_PROBABILITY_CALIBRATION_SQL.format(
+    summary=DAILY_SUMMARY_SQL, daily=climate.LOCATION_DAILY_MEANS_SQL))
+
+# Reports loaded before the default cut-off, and the load comparison against them.
+_BEFORE_CUTOFF = ("(SELECT * FROM weather_obs WHERE ingested_at < TIMESTAMP '2024-07-01 00:00:00') "
+                  "AS weather_obs")
+SUMMARY_LOAD_DIFF_SQL = analytics.summary_load_diff_sql(
+    with_conformed_sql(CONFORMED_OBSERVATIONS_SQL.replace("FROM weather_obs", f"FROM {_BEFORE_CUTOFF}", 1),
+                       DAILY_SUMMARY_SQL),
+    SUMMARY_SQL)
+
 REFERENCE_SQL: dict[str, str] = {
     "conformed_observations": CONFORMED_OBSERVATIONS_SQL,
     "daily_summary": SUMMARY_SQL,
@@ -79,6 +90,8 @@ REFERENCE_SQL: dict[str, str] = {
     "year_over_year_temperature": _conformed(climate.YEAR_OVER_YEAR_TEMPERATURE_SQL),
     "rain_persistence": _conformed(climate.RAIN_PERSISTENCE_SQL),
     "location_freshness": _conformed(climate.LOCATION_FRESHNESS_SQL),
+    "rain_probability_calibration": RAIN_PROBABILITY_CALIBRATION_SQL,
+    "location_rain_correlation": _conformed(climate.LOCATION_RAIN_CORRELATION_SQL),
     "wind_rose": _conformed(analytics.WIND_ROSE_SQL),
     "wind_shift_matrix": _conformed(analytics.WIND_SHIFT_MATRIX_SQL),
     "pressure_tendency_rain_rate": _conformed(analytics.PRESSURE_TENDENCY_RAIN_RATE_SQL),
@@ -86,6 +99,7 @@ REFERENCE_SQL: dict[str, str] = {
     "station_outlier_flags": _conformed(analytics.STATION_OUTLIER_FLAGS_SQL),
     "missing_temperature_fill": _conformed(analytics.MISSING_TEMPERATURE_FILL_SQL),
     "neighbouring_locations": analytics.NEIGHBOURING_LOCATIONS_SQL,
+    "summary_load_diff": SUMMARY_LOAD_DIFF_SQL,
     "exact_duplicate_reports": quality.EXACT_DUPLICATE_REPORTS_SQL,
     "correction_history": quality.CORRECTION_HISTORY_SQL,
     "ingestion_volume_by_day": quality.INGESTION_VOLUME_BY_DAY_SQL,
