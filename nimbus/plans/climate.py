@@ -272,15 +272,22 @@ FROM daily GROUP BY 1, 2
 """
 
 
+def _with(ctes: str, sql: str) -> str:
+    """Put ``ctes`` (``name AS (...)`` items) in front of ``sql``, merging its own WITH."""
+    sql = sql.strip()
+    if sql.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{sql[5:]}"
+    return f"WITH {ctes}\n{sql}"
+
+
 def over_daily(sql: str) -> str:
     """A query over ``daily`` (location daily means), given ``conformed``."""
-    return f"WITH daily AS ({LOCATION_DAILY_MEANS_SQL})\n{sql}"
+    return _with(f"daily AS ({LOCATION_DAILY_MEANS_SQL})", sql)
 
 
 def over_monthly(sql: str) -> str:
     """A query over ``monthly`` (monthly climate summary), given ``conformed``."""
-    return (f"WITH daily AS ({LOCATION_DAILY_MEANS_SQL}),\n"
-            f"monthly AS ({MONTHLY_CLIMATE_SUMMARY_SQL})\n{sql}")
+    return _with(f"daily AS ({LOCATION_DAILY_MEANS_SQL}),\nmonthly AS ({MONTHLY_CLIMATE_SUMMARY_SQL})", sql)
 
 
 ROLLING_7DAY_RAINFALL_SQL = over_daily("""

@@ -10,7 +10,7 @@ learned models) have no statement here.
 
 from __future__ import annotations
 
-from nimbus.plans import analytics, climate, csv_audit, quality, runlog
+from nimbus.plans import analytics, climate, csv_audit, forecast, quality, runlog
 from nimbus.plans.observations import CONFORMED_OBSERVATIONS_SQL
 from nimbus.plans.summary import DAILY_SUMMARY_SQL, with_conformed_sql
 
@@ -90,6 +90,7 @@ REFERENCE_SQL: dict[str, str] = {
     "year_over_year_temperature": _conformed(climate.YEAR_OVER_YEAR_TEMPERATURE_SQL),
     "rain_persistence": _conformed(climate.RAIN_PERSISTENCE_SQL),
     "location_freshness": _conformed(climate.LOCATION_FRESHNESS_SQL),
+    "analog_days": _conformed(climate.over_daily(forecast.ANALOG_DAYS_SQL)),
     "rain_probability_calibration": RAIN_PROBABILITY_CALIBRATION_SQL,
     "location_rain_correlation": _conformed(climate.LOCATION_RAIN_CORRELATION_SQL),
     "wind_rose": _conformed(analytics.WIND_ROSE_SQL),
