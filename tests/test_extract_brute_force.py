@@ -92,3 +92,72 @@ def test_staging_matches_plain_parser(spark, data_root, folder):
     bad = [(k, got[k], want[k]) for k in got
            if not all(_same(x, y) for x, y in zip(got[k], want[k]))]
     assert not bad, bad[:3]
+
+
+def _files(lines):
+    files = {}
+    for r in lines:
+        files.setdefault(r.file_name, {})[r.line_no] = r.line
+    return files
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_report_matches_plain_parser(spark, data_root, folder):
+    from nimbus.plans import csv_audit
+
+    lines = spark.read.parquet(os.path.join(data_root, folder, "obs_csv_lines.parquet"))
+    got = {r.file_name: tuple(r)[1:] for r in csv_audit.csv_load_report(lines).collect()}
+    want = {}
+    for name, by_no in _files(lines.collect()).items():
+        clean = {k: v.removeprefix("\ufeff").removesuffix("\r") for k, v in by_no.items()}
+        width = len(parse_line(clean[1])) if 1 in clean else 0
+        data = [len(parse_line(v)) for k, v in clean.items() if k > 1 and v != ""]
+        short = sum(n < width for n in data)
+        long = sum(n > width for n in data)
+        blank = sum(v.removesuffix("\r") == "" for v in by_no.values())
+        want[name] = (len(by_no), blank, short, long, long > 0, 0 if long else len(data),
+                      len(by_no) == 1)
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_type_inference_matches_plain_parser(spark, data_root, folder):
+    import re
+
+    from nimbus.plans import csv_audit
+
+    lines = spark.read.parquet(os.path.join(data_root, folder, "obs_csv_lines.parquet"))
+    got = {r.column_name: (r.inferred_type, r.non_null)
+           for r in csv_audit.csv_type_inference(lines).collect()}
+    values: dict[str, list] = {}
+    for name, by_no in _files(lines.collect()).items():
+        clean = {k: v.removeprefix("\ufeff").removesuffix("\r") for k, v in by_no.items()}
+        header = [f for f, _ in parse_line(clean[1])]
+        data = [(k, v) for k, v in sorted(clean.items()) if k > 1 and v != ""]
+        if any(len(parse_line(v)) > len(header) for _, v in data):
+            continue
+        for col in header:
+            values.setdefault(col, [])
+        for _, v in data:
+            if v == clean[1]:
+                continue
+            fields = parse_line(v)
+            for pos, col in enumerate(header):
+                if pos < len(fields):
+                    text, quoted = fields[pos]
+                    if quoted or text not in CL.MISSING_TOKENS:
+                        values[col].append(text)
+    whole = re.compile(r"^[+-]?[0-9]+$")
+    decimal = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    want = {}
+    for col, vs in values.items():
+        if not vs:
+            kind = "string"
+        elif all(whole.match(v) for v in vs):
+            kind = "bigint"
+        elif all(decimal.match(v) for v in vs):
+            kind = "double"
+        else:
+            kind = "string"
+        want[col] = (kind, len(vs))
+    assert got == want
