@@ -21,6 +21,7 @@ from nimbus.plans import reports
 from nimbus.plans import runlog as runlog_plans
 from nimbus.plans import star
 from nimbus.plans import summary as summary_plans
+from nimbus.sources.json_records import write_json_lines
 from nimbus.sources.tables import SourceTables
 from nimbus.sources.warehouse import PRESENTATION, STAGING, WAREHOUSE, Warehouse
 from nimbus.streaming import rainfall_stream, runlog_stream, summary_stream
@@ -115,7 +116,10 @@ def dim_weather_condition(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- reports over the summary ---------------------------------------------------
 
 def recent_summaries_json(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.recent_summaries_json(daily_summary(spark, source_dir))
+    """The ten newest summary rows as JSON records, also written as JSON lines."""
+    records = reports.recent_summaries_json(daily_summary(spark, source_dir)).persist()
+    write_json_lines(records, f"{Warehouse(spark).root}/exports/recent_summaries_json")
+    return records
 
 
 def summary_preview(spark: SparkSession, source_dir: str) -> DataFrame:

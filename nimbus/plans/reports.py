@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.plans.summary import SUMMARY_COLUMNS
+from nimbus.sources.json_records import json_record
 
 # Rows served by the newest-rows report and by the preview.
 RECENT_ROWS = 10
@@ -31,7 +32,7 @@ def recent_summaries(summary: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
 
 def recent_summaries_json(summary: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
     """The newest rows, each with its nine fields as one JSON object (NULL as null)."""
-    record = F.to_json(F.struct(*SUMMARY_COLUMNS), {"ignoreNullFields": "false"})
+    record = json_record(SUMMARY_COLUMNS)
     return (recent_summaries(summary, n)
             .select("location_key", "date_key", "dominant_wind_dir", record.alias("record")))
 

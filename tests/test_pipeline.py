@@ -126,3 +126,29 @@ def test_run_log_last_close_wins_and_unknown_close_is_ignored(spark, warehouse_d
     assert set(got) == {a, b}
     assert (got[a].status, got[a].records_loaded, got[a].message) == ("failed", 0, "closed again")
     assert got[b].status == "running" and got[b].end_time is None
+
+
+def test_layer_sql_over_the_catalog(spark, sf001, warehouse_dir):
+    from nimbus.plans.summary import STAR_SUMMARY_SQL
+    from nimbus.sources.tables import SourceTables
+
+    t = SourceTables(spark, sf001)
+    wh = Warehouse(spark)
+    published = pipeline.full_refresh(wh, t.obs_csv_lines(), t.weather_locations())
+    names = wh.register_catalog()
+    assert "warehouse_layer.fact_weather" in names and "log.etl_log_writes" in names
+    via_sql = wh.sql(STAR_SUMMARY_SQL)
+    assert same_rows(rows_of(via_sql.collect()), rows_of(published.collect())) == "ok"
+    count = wh.sql("SELECT count(*) AS n FROM presentation_layer.weather_summary_daily").first().n
+    assert count == published.count()
+
+
+def test_recent_rows_written_as_json_lines(spark, sf001, warehouse_dir):
+    import json
+
+    from nimbus import jobs
+
+    got = jobs.recent_summaries_json(spark, sf001).collect()
+    lines = [r.value for r in spark.read.text(f"{warehouse_dir}/exports/recent_summaries_json").collect()]
+    assert [json.loads(x) for x in lines] == [json.loads(r.record) for r in got]
+    assert len(lines) == 10
