@@ -53,6 +53,7 @@ def test_location_text_key():
 
 
 def _obs(spark, rows):
+    # Made-up reports for the tests, including misspelt locations and broken dates.
     schema = ("obs_id bigint, station_id bigint, location string, obs_date string, min_temp double, "
               "max_temp double, rainfall double, evaporation double, sunshine double, "
               "wind_gust_dir string, wind_gust_speed double, wind_dir9am string, wind_dir3pm string, "

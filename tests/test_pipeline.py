@@ -15,7 +15,7 @@ from helpers import rows_of, same_rows
 
 NA = None
 
-# A hand-made star schema and the summary worked out by hand from the rules.
+# A made-up star schema and the summary worked out by hand from the rules.
 GOLDEN_CONDITIONS = [(1, "N", "Yes"), (2, "N", "No"), (3, "N", "Unknown"), (4, "W", "No"),
                      (5, NA, NA)]
 GOLDEN_FACTS = [

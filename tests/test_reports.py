@@ -15,6 +15,7 @@ SCHEMA = ("location_key long, date_key int, avg_temp double, max_temp double, mi
 
 
 def _summary(spark):
+    # A made-up summary for the tests.
     rows = [
         (2, 20240101, 8.25, 12.0, 4.0, 50.0, 0.05, "N", 0.125),
         (2, 20240103, -0.04, 1.0, -3.0, 90.0, 1234.5, "SE", 0.5),
