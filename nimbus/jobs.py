@@ -44,15 +44,18 @@ def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
 # --- conformed observations and the summary ---------------------------------
 
 def conformed_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current, typed and cleaned version of every usable observation report."""
     t = _tables(spark, source_dir)
     return obs_plans.conformed_observations(t.weather_obs(), t.weather_locations())
 
 
 def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily summary per location, day and gust direction, from conformed reports."""
     return summary_plans.daily_summary(conformed_observations(spark, source_dir))
 
 
 def location_name_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw location spelling with its row count and matched reference location."""
     t = _tables(spark, source_dir)
     return obs_plans.location_name_resolution(t.weather_obs(), t.weather_locations())
 
@@ -92,6 +95,7 @@ def interrupted_refresh_recovery(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the date dimension: one row per observed day."""
     wh = Warehouse(spark)
     conformed = conformed_observations(spark, source_dir)
     wh.replace(star.dim_date(conformed), WAREHOUSE, "dim_date")
@@ -99,6 +103,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the location dimension: the reference list of locations."""
     wh = Warehouse(spark)
     wh.replace(star.dim_location(_tables(spark, source_dir).weather_locations()),
                WAREHOUSE, "dim_location")
@@ -106,6 +111,7 @@ def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_weather_condition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the condition dimension: observed (gust direction, rain label) pairs."""
     wh = Warehouse(spark)
     conformed = conformed_observations(spark, source_dir)
     wh.replace(star.dim_weather_condition_from_conformed(conformed), WAREHOUSE,
@@ -123,109 +129,134 @@ def recent_summaries_json(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def summary_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Any twenty summary rows, for a quick look."""
     return reports.summary_preview(daily_summary(spark, source_dir))
 
 
 def location_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location keys present in the summary, ascending."""
     return reports.location_list(daily_summary(spark, source_dir))
 
 
 def location_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first location's summary rows, oldest first."""
     return reports.location_history(daily_summary(spark, source_dir))
 
 
 def temperature_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first location's minimum, mean and maximum temperature by day."""
     return reports.temperature_trend(daily_summary(spark, source_dir))
 
 
 def latest_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each location's summary row with its newest day."""
     return reports.latest_per_location(daily_summary(spark, source_dir))
 
 
 def latest_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each location's newest figures as display text."""
     return reports.latest_kpis(daily_summary(spark, source_dir))
 
 
 # --- the run log -------------------------------------------------------------------
 
 def run_log_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current state of every stage run, from the log writes."""
     return runlog_plans.run_log_current(_tables(spark, source_dir).etl_log_writes())
 
 
 def run_log_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage runs never closed, closed twice or closed without opening."""
     return runlog_plans.run_log_anomalies(_tables(spark, source_dir).etl_log_writes())
 
 
 def stage_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly runs, failures, rows loaded and durations per stage."""
     return runlog_plans.stage_duration_stats(run_log_current(spark, source_dir))
 
 
 # --- climate analyses ---------------------------------------------------------------
 
 def location_daily_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One value per location and day for each main measure."""
     return climate.location_daily_means(conformed_observations(spark, source_dir))
 
 
 def monthly_climate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly climate statistics per location."""
     return climate.monthly_climate_summary(location_daily_means(spark, source_dir))
 
 
 def rolling_7day_rainfall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day running rainfall per location."""
     return climate.rolling_7day_rainfall(location_daily_means(spark, source_dir))
 
 
 def temperature_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily maximum temperature against the calendar-month normal."""
     return climate.temperature_anomaly(location_daily_means(spark, source_dir))
 
 
 def longest_dry_spell(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest run of dry days per location."""
     return climate.longest_dry_spell(location_daily_means(spark, source_dir))
 
 
 def heatwave_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of three or more days at or above 35 degrees."""
     return climate.heatwave_events(location_daily_means(spark, source_dir))
 
 
 def record_temperatures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-time record high and low per location, with the day set."""
     return climate.record_temperatures(conformed_observations(spark, source_dir))
 
 
 def wettest_locations_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five wettest locations of every month, ties kept."""
     return climate.wettest_locations_by_month(monthly_climate_summary(spark, source_dir))
 
 
 def region_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily weather per region and over all regions."""
     return climate.region_daily_rollup(location_daily_means(spark, source_dir),
                                        _tables(spark, source_dir).weather_locations())
 
 
 def growing_degree_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily and year-to-date growing degree days per location."""
     return climate.growing_degree_days(location_daily_means(spark, source_dir))
 
 
 def monthly_rainfall_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rainfall by location and year with one column per month."""
     return climate.monthly_rainfall_pivot(monthly_climate_summary(spark, source_dir))
 
 
 def temperature_trend_slope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares warming or cooling trend per location."""
     return climate.temperature_trend_slope(monthly_climate_summary(spark, source_dir))
 
 
 def year_over_year_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mean maximum temperature against a year earlier."""
     return climate.year_over_year_temperature(monthly_climate_summary(spark, source_dir))
 
 
 def rain_persistence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of a wet day after a wet day and after a dry day."""
     return climate.rain_persistence(location_daily_means(spark, source_dir))
 
 
 def rain_probability_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary rain probability against the next day's rain."""
     conformed = conformed_observations(spark, source_dir)
     return climate.rain_probability_calibration(summary_plans.daily_summary(conformed),
                                                 climate.location_daily_means(conformed))
 
 
 def location_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest observation day and load per location."""
     return climate.location_freshness(conformed_observations(spark, source_dir),
                                       _tables(spark, source_dir).weather_locations())
 
@@ -233,42 +264,52 @@ def location_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- distributions, wind, outliers and sampling ------------------------------------------
 
 def approx_temperature_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of max_temp per location and year."""
     return analytics.approx_temperature_quantiles(conformed_observations(spark, source_dir))
 
 
 def approx_distinct_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct stations per location and year."""
     return analytics.approx_distinct_stations(conformed_observations(spark, source_dir))
 
 
 def sampled_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reproducible one-percent sample of conformed reports."""
     return analytics.sampled_observations(conformed_observations(spark, source_dir))
 
 
 def station_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Robust z-score of each report against its location and day."""
     return analytics.station_outlier_flags(conformed_observations(spark, source_dir))
 
 
 def wind_rose(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gust direction and speed-band shares per location."""
     return analytics.wind_rose(conformed_observations(spark, source_dir))
 
 
 def wind_shift_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Morning-to-afternoon wind direction transitions per location."""
     return analytics.wind_shift_matrix(conformed_observations(spark, source_dir))
 
 
 def pressure_tendency_rain_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next-day rain rate by the day's pressure change."""
     return analytics.pressure_tendency_rain_rate(conformed_observations(spark, source_dir))
 
 
 def diurnal_temperature_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily temperature range statistics per location and month."""
     return analytics.diurnal_temperature_range(conformed_observations(spark, source_dir))
 
 
 def missing_temperature_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing max_temp filled by interpolation between a station's neighbouring days."""
     return analytics.missing_temperature_fill(conformed_observations(spark, source_dir))
 
 
 def neighbouring_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of locations within 150 km."""
     return analytics.neighbouring_locations(_tables(spark, source_dir).weather_locations())
 
 
@@ -297,28 +338,34 @@ def rain_tomorrow_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def analog_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each day at a location, its five most similar earlier days."""
     return forecast.analog_days(location_daily_means(spark, source_dir))
 
 
 def location_climate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six climate types of locations by k-means."""
     return forecast.location_climate_clusters(location_daily_means(spark, source_dir))
 
 
 def location_rain_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of daily rainfall between pairs of locations."""
     return forecast.location_rain_correlation(location_daily_means(spark, source_dir))
 
 
 # --- data quality ---------------------------------------------------------------------
 
 def exact_duplicate_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report contents delivered more than once."""
     return quality.exact_duplicate_reports(_tables(spark, source_dir).weather_obs())
 
 
 def correction_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports corrected after first delivery, with how they changed."""
     return quality.correction_history(_tables(spark, source_dir).weather_obs())
 
 
 def ingestion_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows loaded per day, with repeats, corrections and late rows."""
     return quality.ingestion_volume_by_day(_tables(spark, source_dir).weather_obs())
 
 
@@ -332,52 +379,64 @@ def observation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def station_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days reported against days active, per station."""
     return quality.station_coverage(conformed_observations(spark, source_dir))
 
 
 def station_location_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations naming several locations or unmatched names."""
     return quality.station_location_mismatch(conformed_observations(spark, source_dir))
 
 
 def station_day_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of missing days in each station's reporting."""
     return quality.station_day_gaps(conformed_observations(spark, source_dir))
 
 
 def conflicting_station_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station-days reported under several report ids."""
     return quality.conflicting_station_reports(conformed_observations(spark, source_dir))
 
 
 def rain_label_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rain-tomorrow labels against the next day's rain-today labels."""
     return quality.rain_label_consistency(conformed_observations(spark, source_dir))
 
 
 def rain_today_rule_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rain-today labels against the more-than-1-mm rule."""
     return quality.rain_today_rule_check(conformed_observations(spark, source_dir))
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late reports arrive, per location and month."""
     return quality.late_arrival_profile(conformed_observations(spark, source_dir))
 
 
 def column_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, NaN, NA-like, distinct and range figures per column."""
     return quality.column_quality_profile(_tables(spark, source_dir).weather_obs())
 
 
 # --- delivered CSV files -------------------------------------------------------------------
 
 def csv_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file: lines, blank, short and long lines, rejection and rows staged."""
     return csv_audit.csv_load_report(_tables(spark, source_dir).obs_csv_lines())
 
 
 def csv_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header layouts of the delivered files against the standard one."""
     return csv_audit.csv_header_drift(_tables(spark, source_dir).obs_csv_lines())
 
 
 def csv_file_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered files whose data lines repeat another file's."""
     return csv_audit.csv_file_duplicates(_tables(spark, source_dir).obs_csv_lines())
 
 
 def csv_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inferred type of every CSV column name across accepted files."""
     return csv_audit.csv_type_inference(_tables(spark, source_dir).obs_csv_lines())
 
 
