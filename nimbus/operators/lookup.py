@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup side may hold and still be broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows a narrow lookup side (a key and a few scalars) may hold and still be broadcast.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+# Rows a wide lookup side (arrays or long text per row) may hold and still be broadcast.
+WIDE_BROADCAST_ROWS = 100_000
 
 
 def size_checked(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
