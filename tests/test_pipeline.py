@@ -104,13 +104,22 @@ def test_recovery_closes_runs_left_open(spark, sf001, warehouse_dir):
 
     t = SourceTables(spark, sf001)
     wh = Warehouse(spark)
+    clean = rows_of(pipeline.full_refresh(wh, t.obs_csv_lines(), t.weather_locations()).collect())
+    clean_facts = wh.read("warehouse_layer", "fact_weather").count()
+    # A refresh stopped inside the transform: its run stays open and the fact
+    # table holds only part of what it should.
     log = pipeline.run_log(wh)
     stuck = log.open("transform", at=dt.datetime(2024, 1, 1))
+    facts = wh.read("warehouse_layer", "fact_weather")
+    part = spark.createDataFrame(facts.limit(5).collect(), facts.schema)
+    wh.replace(part, "warehouse_layer", "fact_weather")
     state = {r.id: r for r in pipeline.interrupted_refresh_recovery(
         wh, t.obs_csv_lines(), t.weather_locations()).collect()}
     assert state[stuck].status == "failed"
-    assert sum(1 for r in state.values() if r.status == "success") == 3
+    assert sum(1 for r in state.values() if r.status == "success") == 6
     assert all(r.status != "running" for r in state.values())
+    assert wh.read("warehouse_layer", "fact_weather").count() == clean_facts
+    assert same_rows(rows_of(pipeline.read_published_summary(wh).collect()), clean) == "ok"
 
 
 def test_run_log_last_close_wins_and_unknown_close_is_ignored(spark, warehouse_dir):
