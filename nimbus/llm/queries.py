@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nimbus.llm import id_files, packing, quality_rules, virtual_slots
+from nimbus.llm import (byte_tokens, id_files, license_scan, packing, quality_rules, top_k,
+                        virtual_slots)
 from nimbus.llm.storage import new_folder
 
 
@@ -22,6 +24,12 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 best matches, by inner product, of every vector whose id is divisible by 20."""
+    vectors = top_k.scaled_vectors(_table(spark, source_dir, "embeddings"))
+    return top_k.top_k(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
 def quality_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measurements, failed rules and the verdict for every document."""
     return quality_rules.judge_documents(_table(spark, source_dir, "documents"))
@@ -42,3 +50,14 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, source_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def byte_token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text decoded from them."""
+    return byte_tokens.encode_documents(
+        _table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses that every document names."""
+    return license_scan.scan_licenses(_table(spark, source_dir, "documents"))
