@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.llm import (byte_tokens, id_files, license_scan, packing, quality_rules, top_k,
-                        virtual_slots)
+from nimbus.llm import (byte_tokens, id_files, license_scan, near_duplicates, packing, quality_rules,
+                        top_k, toxicity, virtual_slots)
 from nimbus.llm.storage import new_folder
 
 
@@ -30,6 +30,11 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_k.top_k(vectors, F.col("vec_id") % 20 == 0, 20)
 
 
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's class of equal or nearly equal texts."""
+    return near_duplicates.near_duplicates(_table(spark, source_dir, "documents"))
+
+
 def quality_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measurements, failed rules and the verdict for every document."""
     return quality_rules.judge_documents(_table(spark, source_dir, "documents"))
@@ -52,6 +57,13 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, source_dir, "documents"), _tokenizer("word_bpe_49k.json"))
 
 
+def toxicity_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The expected severity of toxicity of every document, learned from the table ``labels``."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    model = toxicity.train_severity(docs, _table(spark, source_dir, "labels"))
+    return toxicity.grade_documents(docs, model).select("doc.doc_id", "severity", "toxic_chance", "toxic")
+
+
 def byte_token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the text decoded from them."""
     return byte_tokens.encode_documents(
