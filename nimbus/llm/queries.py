@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.llm import (byte_tokens, id_files, license_scan, near_duplicates, packing, quality_rules,
-                        top_k, toxicity, virtual_slots)
+from nimbus.llm import (byte_tokens, id_files, lattice_lm, license_scan, near_duplicates, packing,
+                        quality_rules, top_k, toxicity, virtual_slots)
 from nimbus.llm.storage import new_folder
 
 
@@ -35,6 +35,11 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, source_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log probability of every document by a subword model trained on six in seven of them."""
+    return lattice_lm.score_documents(_table(spark, source_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
 def quality_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measurements, failed rules and the verdict for every document."""
     return quality_rules.judge_documents(_table(spark, source_dir, "documents"))
