@@ -29,7 +29,7 @@ from nimbus.llm.storage import new_folder, written
 from nimbus.llm.word_tokens import shared_encoder
 
 MAGIC = b"IDSHARD1"
-FOOTER = struct.Struct("<Q8s")
+FOOTER = "<Q8s"
 
 
 def mixed(keys: np.ndarray, level: int) -> np.ndarray:
@@ -117,7 +117,7 @@ class ShardWriter:
         np.savez(index, offsets=offsets, keys=keys, known=known, words=hashed.words, sizes=hashed.sizes,
                  place=place, prints=prints, id_type=np.array(self.id_type))
         at = int(offsets[-1]) * np.dtype(self.id_type).itemsize
-        self.file.write(index.getvalue() + FOOTER.pack(at, MAGIC))
+        self.file.write(index.getvalue() + struct.pack(FOOTER, at, MAGIC))
         self.file.close()
 
 
@@ -127,11 +127,11 @@ class ShardReader:
     def __init__(self, path: str):
         fs, inner = filesystem(path)
         self.file = fs.open_input_file(inner)
-        size = self.file.size()
-        at, magic = FOOTER.unpack(self.file.read_at(FOOTER.size, size - FOOTER.size))
+        size, footer = self.file.size(), struct.calcsize(FOOTER)
+        at, magic = struct.unpack(FOOTER, self.file.read_at(footer, size - footer))
         if magic != MAGIC:
             raise ValueError(f"{path} is no token-id shard, or was not finished")
-        index = np.load(io.BytesIO(self.file.read_at(size - FOOTER.size - at, at)))
+        index = np.load(io.BytesIO(self.file.read_at(size - footer - at, at)))
         self.offsets, self.keys, self.known = index["offsets"], index["keys"], index["known"]
         self.place, self.prints, self.id_type = index["place"], index["prints"], np.dtype(str(index["id_type"]))
         self.hashed = PerfectHash(index["words"], index["sizes"])
