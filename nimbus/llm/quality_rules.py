@@ -130,4 +130,6 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the current policy, unchanged."""
-    return rule_ledger(docs).where(passes(F.col("failures"), CURRENT)).select("doc.*")
+    # As a filter, the verdict would be moved below the measurements, and repeat them many times over.
+    kept = F.explode(F.when(passes(F.col("failures"), CURRENT), F.array("doc")))
+    return rule_ledger(docs).select(kept.alias("doc")).select("doc.*")

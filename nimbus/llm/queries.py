@@ -64,9 +64,9 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def toxicity_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     """The expected severity of toxicity of every document, learned from the table ``labels``."""
-    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    docs = _table(spark, source_dir, "documents")
     model = toxicity.train_severity(docs, _table(spark, source_dir, "labels"))
-    return toxicity.grade_documents(docs, model).select("doc.doc_id", "severity", "toxic_chance", "toxic")
+    return toxicity.grade_documents(docs, model)
 
 
 def byte_token_digests(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.llm.text_hashes import portions, word_hashes
@@ -165,24 +165,31 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
                         np.array(table["toxic"].to_pylist(), bool))
 
 
+def severity_of(text: Column, model: SeverityModel, spark: SparkSession) -> Column:
+    """``severity`` (expected grade, 0 to 3), ``toxic_chance`` (of any grade above 0) and ``toxic``."""
+    models = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("severity double, toxic_chance double, toxic boolean")
+    def grade(texts: pa.Array) -> pa.Array:
+        above = [models.value.above(portion) for _, portion in portions(texts)]
+        above = np.concatenate(above) if above else np.zeros((0, GRADES))
+        return pa.StructArray.from_arrays(
+            [pa.array(above.sum(axis=1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= 0.5)],
+            names=["severity", "toxic_chance", "toxic"])
+
+    return grade(text)
+
+
 def grade_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """The expected severity of every whole text, with all columns of ``docs`` in ``doc``.
+    """The severity of every whole text: ``doc_id, severity, toxic_chance, toxic``.
 
-    Adds ``severity`` (0 to 3), ``toxic_chance`` (of any grade above 0) and
-    ``toxic``. A missing text counts as empty. Each row is judged on its own, so
-    repeats, missing ids and extra columns change nothing; an empty table gives
-    no rows.
+    A missing text counts as empty. Each row is judged on its own, so repeats,
+    missing ids and extra columns change nothing; an empty table gives no rows.
     """
-    models = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("text"))
+    return docs.select("doc_id", severity_of(F.col("text"), model, docs.sparkSession).alias("grade")).select(
+        "doc_id", "grade.*")
 
-    def grade(batches):
-        for batch in batches:
-            above = [models.value.above(texts) for _, texts in portions(batch.column("text"))]
-            above = np.concatenate(above) if above else np.zeros((0, GRADES))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(above.sum(axis=1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= 0.5)],
-                names=["doc", "severity", "toxic_chance", "toxic"])
-
-    kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(grade, f"doc {kind}, severity double, toxic_chance double, toxic boolean")
+
+def civil_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """The rows of ``docs`` that are not toxic, unchanged."""
+    return docs.where(~severity_of(F.col("text"), model, docs.sparkSession)["toxic"])
