@@ -21,9 +21,8 @@ from nimbus.plans import reports
 from nimbus.plans import runlog as runlog_plans
 from nimbus.plans import star
 from nimbus.plans import summary as summary_plans
-from nimbus.sources.json_records import write_json_lines
 from nimbus.sources.tables import SourceTables
-from nimbus.sources.warehouse import PRESENTATION, STAGING, WAREHOUSE, Warehouse
+from nimbus.sources.warehouse import EXPORTS, PRESENTATION, STAGING, WAREHOUSE, Warehouse
 from nimbus.streaming import rainfall_stream, runlog_stream, summary_stream
 
 # Trained models and their test scores live in their own layer.
@@ -122,10 +121,11 @@ def dim_weather_condition(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- reports over the summary ---------------------------------------------------
 
 def recent_summaries_json(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten newest summary rows as JSON records, also written as JSON lines."""
-    records = reports.recent_summaries_json(daily_summary(spark, source_dir)).persist()
-    write_json_lines(records, f"{Warehouse(spark).root}/exports/recent_summaries_json")
-    return records
+    """The ten newest summary rows as JSON records, stored for the reporting service."""
+    wh = Warehouse(spark)
+    wh.replace(reports.recent_summaries_json(daily_summary(spark, source_dir)).coalesce(1), EXPORTS,
+               "recent_summaries_json")
+    return wh.read(EXPORTS, "recent_summaries_json")
 
 
 def summary_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,6 +158,42 @@ def latest_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.latest_kpis(daily_summary(spark, source_dir))
 
 
+# The published summary by location name and year.
+YEARLY_CLIMATE_SQL = """
+SELECT s.location_key, l.location, CAST(s.date_key DIV 10000 AS INT) AS year, count(*) AS summary_rows,
+       max(s.max_temp) AS highest_max_temp, min(s.min_temp) AS lowest_min_temp,
+       sum(s.total_rainfall) AS total_rainfall
+FROM presentation_layer.weather_summary_daily s
+JOIN warehouse_layer.dim_location l ON s.location_key = l.location_key
+GROUP BY s.location_key, l.location, s.date_key DIV 10000
+"""
+
+
+def _published(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse of these tables, with its layers built and published if they are not yet."""
+    source = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    wh = Warehouse(spark, f"{Warehouse(spark).root}/sources/{source}")
+    if not wh.exists(PRESENTATION, pipeline.SUMMARY_TABLE):
+        t = _tables(spark, source_dir)
+        wh.replace(t.weather_obs(), STAGING, pipeline.STAGING_TABLE)
+        pipeline.transform_observations(wh, t.weather_obs(), t.weather_locations())
+        pipeline.aggregate_presentation(wh)
+    return wh
+
+
+def layer_sql_query(spark: SparkSession, source_dir: str, query: str = YEARLY_CLIMATE_SQL) -> DataFrame:
+    """Run a SQL query over the warehouse layers of the given tables."""
+    return _published(spark, source_dir).sql(query)
+
+
+def named_summary_report(spark: SparkSession, source_dir: str, keys: list[int] | None = None,
+                         first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """The published summary with location names and regions, for chosen locations and dates."""
+    wh = _published(spark, source_dir)
+    return reports.named_summary(wh.read(PRESENTATION, pipeline.SUMMARY_TABLE),
+                                 wh.read(WAREHOUSE, "dim_location"), keys, first, last)
+
+
 # --- the run log -------------------------------------------------------------------
 
 def run_log_current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,6 +211,16 @@ def stage_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return runlog_plans.stage_duration_stats(run_log_current(spark, source_dir))
 
 
+def stage_failure_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken series of failed runs per stage."""
+    return runlog_plans.stage_failure_streaks(run_log_current(spark, source_dir))
+
+
+def refresh_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage runs put together into whole refreshes, with how each ended."""
+    return runlog_plans.refresh_history(run_log_current(spark, source_dir))
+
+
 # --- climate analyses ---------------------------------------------------------------
 
 def location_daily_means(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -464,9 +510,12 @@ def summary_backfill_range(spark: SparkSession, source_dir: str,
 
 def summary_folder_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the daily summary as a folder partitioned by year and month."""
-    wh = Warehouse(spark)
-    return publish.export_folder(spark, daily_summary(spark, source_dir),
-                                 f"{wh.root}/exports/weather_summary_daily")
+    return publish.export_folder(Warehouse(spark), daily_summary(spark, source_dir))
+
+
+def summary_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the daily summary as JSON lines in one folder per month."""
+    return publish.export_json(Warehouse(spark), daily_summary(spark, source_dir))
 
 
 def summary_jdbc_export(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from nimbus.functions import conform as C
 from nimbus.functions.geo import EARTH_RADIUS_KM, haversine_km
-from nimbus.operators.lookup import lookup_join
 from nimbus.plans.summary import SUMMARY_KEY
 
 # Gust speed bands in km/h, lower bound inclusive.
@@ -72,10 +71,10 @@ def station_outlier_flags(conformed: DataFrame, min_reports: int = 5,
     centre = (rows.groupBy(*keys)
                   .agg(F.count(F.lit(1)).alias("n"), F.median("max_temp").alias("m"))
                   .where(F.col("n") >= min_reports).drop("n"))
-    centred = lookup_join(rows, centre, keys, "inner")
+    centred = rows.join(centre, keys, "inner")
     spread = (centred.groupBy(*keys)
                      .agg(F.median(F.abs(F.col("max_temp") - F.col("m"))).alias("mad")))
-    scored = lookup_join(centred, spread, keys, "inner")
+    scored = centred.join(spread, keys, "inner")
     z = F.when(F.col("mad") != 0, (F.col("max_temp") - F.col("m")) / (1.4826 * F.col("mad")))
     return scored.select("obs_id", "location_key", "date_key", "max_temp",
                          z.alias("robust_z"),

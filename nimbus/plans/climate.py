@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nimbus.operators.lookup import size_checked
 from nimbus.operators.runs import day_runs
 
 MONTH_NAMES = ["jan", "feb", "mar", "apr", "may", "jun",
@@ -133,7 +132,7 @@ def wettest_locations_by_month(monthly: DataFrame, top: int = 5) -> DataFrame:
 
 def region_daily_rollup(daily: DataFrame, locations: DataFrame) -> DataFrame:
     """Per region and day, and per day over all regions (a grouping-set rollup)."""
-    regions = size_checked(locations.select("location_key", "region"))
+    regions = locations.select("location_key", "region")
     rows = daily.join(regions, "location_key", "inner")
     agg = (rows.rollup("date_key", "region")
                .agg(F.grouping_id().alias("_gid"),

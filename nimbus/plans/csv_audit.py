@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nimbus.operators.lookup import WIDE_BROADCAST_ROWS, lookup_join
 from nimbus.sources import csv_lines as CL
 
 # A whole number with an optional sign.
@@ -85,7 +84,7 @@ def csv_type_inference(lines: DataFrame) -> DataFrame:
     facts = CL.file_facts(prepared)
     accepted = facts.where(~F.col("rejected")).select("file_name", "header", "header_text")
     data = prepared.where((F.col("line_no") > 1) & ~F.col("blank"))
-    joined = (lookup_join(data, accepted, "file_name", "inner", max_rows=WIDE_BROADCAST_ROWS)
+    joined = (data.join(accepted, "file_name", "inner")
               .where(F.col("text") != F.col("header_text")))
     values = CL.field_values(CL.raw_fields(F.col("text")))
     pairs = joined.select(F.posexplode("header").alias("pos", "column_name"), values.alias("_v"))

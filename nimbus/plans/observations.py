@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions import conform as C
-from nimbus.operators.lookup import DEFAULT_BROADCAST_ROWS, lookup_join
 from nimbus.operators.versions import latest_versions
 
 CONFORMED_COLUMNS = [
@@ -48,28 +47,21 @@ def canonical_location_keys(locations: DataFrame) -> DataFrame:
 
 def location_spelling_map(spellings: DataFrame, locations: DataFrame) -> DataFrame:
     """For each distinct raw spelling (column ``location``): its location_key and
-    canonical name, both NULL when it matches no reference location.
-
-    The canonical keys have at most one row per reference location, so the
-    reference list's row count (read from file metadata) bounds the broadcast.
-    """
+    canonical name, both NULL when it matches no reference location."""
     keyed = spellings.withColumn("match_key", C.location_match_key(F.col("location")))
-    canon = canonical_location_keys(locations)
-    if locations.count() <= DEFAULT_BROADCAST_ROWS:
-        canon = F.broadcast(canon)
-    return keyed.join(canon, "match_key", "left").select("location", "location_key", "canonical")
+    return keyed.join(canonical_location_keys(locations), "match_key", "left").select("location", "location_key", "canonical")
 
 
 def attach_location_key(obs: DataFrame, locations: DataFrame, spellings_from: DataFrame | None = None) -> DataFrame:
     """Add ``location_key`` to rows with a raw ``location`` column.
 
     The distinct spellings (from ``spellings_from``, default ``obs``) are
-    normalised once and joined back with a size-checked broadcast.
+    normalised once and joined back; Spark broadcasts them when they are few.
     """
     source = spellings_from if spellings_from is not None else obs
     spellings = source.select("location").where(F.col("location").isNotNull()).distinct()
     mapping = location_spelling_map(spellings, locations).select("location", "location_key")
-    return lookup_join(obs, mapping, "location", "left")
+    return obs.join(mapping, "location", "left")
 
 
 def conform_rows(rows: DataFrame) -> DataFrame:

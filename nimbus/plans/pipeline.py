@@ -14,9 +14,12 @@ published summary is then left as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nimbus.functions.timestamps import ntz_literal
 from nimbus.plans import star
 from nimbus.plans.observations import attach_location_key, conform_rows, conformed_observations
 from nimbus.plans.summary import SUMMARY_COLUMNS, star_summary
@@ -24,6 +27,9 @@ from nimbus.sources import csv_lines
 from nimbus.sources.runlog import RunLog
 from nimbus.sources.warehouse import LOG, PRESENTATION, STAGING, WAREHOUSE, Warehouse
 
+# A stage run open for longer has been stopped; no stage takes that long.
+STOPPED_AFTER = dt.timedelta(hours=6)
+
 STAGING_TABLE = "weather_raw"
 REJECTED_TABLE = "rejected_files"
 SUMMARY_TABLE = "weather_summary_daily"
@@ -56,15 +62,14 @@ def extract(wh: Warehouse, lines: DataFrame, log: RunLog | None = None) -> DataF
     log = log or run_log(wh)
     with log.stage("extract", "staging table replaced") as run:
         prepared = csv_lines.prepared_lines(lines)
-        facts = csv_lines.file_facts(prepared).persist()
-        if facts.isEmpty():
-            raise ValueError("no delivered file could be read")
+        facts = csv_lines.file_facts(prepared)
         rejected = facts.where(F.col("rejected")).select(
             "file_name", F.lit("a line has more fields than the header").alias("reason"),
             "header_fields", "max_data_fields")
         wh.replace(rejected, STAGING, REJECTED_TABLE)
+        if facts.where(~F.col("rejected")).isEmpty():
+            raise ValueError("no delivered file could be read")
         run.rows = wh.replace(csv_lines.staged_rows(lines, facts), STAGING, STAGING_TABLE)
-        facts.unpersist()
     return wh.read(STAGING, STAGING_TABLE)
 
 
@@ -108,10 +113,10 @@ def aggregate_presentation(wh: Warehouse, log: RunLog | None = None) -> DataFram
         summary = star_summary(wh.read(WAREHOUSE, "fact_weather"),
                                wh.read(WAREHOUSE, "dim_weather_condition"),
                                wh.read(WAREHOUSE, "dim_date"))
-        run.rows = wh.publish_nonempty(with_summary_partitions(summary), PRESENTATION,
-                                       SUMMARY_TABLE, SUMMARY_PARTITIONS)
+        run.rows = wh.replace(with_summary_partitions(summary), PRESENTATION, SUMMARY_TABLE,
+                              SUMMARY_PARTITIONS, keep_if_empty=True)
         if run.rows == 0:
-            run.message = "no data found in warehouse to aggregate"
+            run.message = "the star schema gave no rows; the published summary was kept"
             return summary.limit(0)
     return read_published_summary(wh)
 
@@ -133,25 +138,23 @@ def full_refresh(wh: Warehouse, lines: DataFrame, locations: DataFrame) -> DataF
     return aggregate_presentation(wh, log)
 
 
-def interrupted_refresh_recovery(wh: Warehouse, lines: DataFrame, locations: DataFrame) -> DataFrame:
+def interrupted_refresh_recovery(wh: Warehouse, lines: DataFrame, locations: DataFrame,
+                                 stopped_after: dt.timedelta = STOPPED_AFTER) -> DataFrame:
     """Bring every layer and the run log to a consistent state after a stopped refresh.
 
-    Runs left ``running`` by the stopped refresh are closed as ``failed`` (the
-    last close wins, so the log shows how the run ended), then the refresh is
-    redone from the delivered files: each stage replaces its tables whole, so
-    whatever a stopped stage left half-written is overwritten. Returns the
-    current run-log state after recovery.
+    Runs still ``running`` that long after they opened are taken for stopped and
+    closed as ``failed``; younger ones may be at work and are left alone. Then the
+    refresh is redone from the delivered files: each stage replaces its tables
+    whole. Returns the current run-log state after recovery.
     """
     from nimbus.plans.runlog import run_log_current
 
     log = run_log(wh)
     if wh.exists(LOG, RUN_LOG_TABLE):
         current = run_log_current(wh.read(LOG, RUN_LOG_TABLE))
-        stuck = current.where(F.col("status") == "running").select(F.col("id").alias("log_id"))
+        limit = ntz_literal(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - stopped_after)
+        stuck = current.where((F.col("status") == "running") & (F.col("start_time") < limit)).select(
+            F.col("id").alias("log_id"))
         log.close_all(stuck, "failed", "stopped before it closed; refresh redone")
     full_refresh(wh, lines, locations)
     return run_log_current(wh.read(LOG, RUN_LOG_TABLE))
-
-
-def new_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
-    return Warehouse(spark, root)

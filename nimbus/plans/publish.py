@@ -1,26 +1,23 @@
 """Maintaining the published daily summary: merges, backfills and exports.
 
 The published summary is partitioned by ``year`` and ``month`` (of ``date_key``).
-Changing some groups rewrites only the months they fall in: the new content of
-those months (old rows that stay plus recomputed rows) is checkpointed, which
-cuts its lineage from the files about to be replaced, and then written with
-dynamic partition overwrite. Months outside the change keep their files.
+Changing some groups rewrites only the months they fall in: the old rows that
+stay and the recomputed ones are written to new files, and the table switches to
+them in one step. Months outside the change keep their files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.operators.lookup import size_checked
 from nimbus.plans.pipeline import SUMMARY_PARTITIONS, SUMMARY_TABLE, with_summary_partitions
 from nimbus.plans.summary import SUMMARY_COLUMNS, daily_summary
 from nimbus.functions.timestamps import ntz_literal
-from nimbus.session import checkpoint_dir
-from nimbus.sources.warehouse import PRESENTATION, Warehouse
+from nimbus.sources.json_records import json_record
+from nimbus.sources.warehouse import EXPORTS, PRESENTATION, Warehouse
 
 GROUP_KEY = ["location_key", "date_key"]
 
@@ -41,30 +38,18 @@ def rewrite_months(wh: Warehouse, months: DataFrame, kept_old: DataFrame, new_ro
                    table: str = SUMMARY_TABLE, layer: str = PRESENTATION) -> int:
     """Replace the months in ``months`` with ``kept_old`` plus ``new_rows``.
 
-    When a month would end up empty its folder cannot be replaced by a dynamic
-    overwrite, so the whole table is rewritten instead (same content rule).
-    Returns the rows written.
+    A month without rows disappears; other months keep their files. Returns the rows written.
     """
-    checkpoint_dir(wh.spark)
     content = (kept_old.select(*SUMMARY_COLUMNS, *SUMMARY_PARTITIONS)
-               .unionByName(with_summary_partitions(new_rows.select(*SUMMARY_COLUMNS)))
-               .checkpoint(eager=True))
-    filled = content.select(*SUMMARY_PARTITIONS).distinct()
-    emptied = months.join(filled, SUMMARY_PARTITIONS, "left_anti").limit(1).count()
-    if not wh.exists(layer, table):
-        return wh.replace(content, layer, table, SUMMARY_PARTITIONS)
-    if emptied:
-        current = wh.read(layer, table)
-        untouched = current.join(size_checked(months), SUMMARY_PARTITIONS, "left_anti")
-        whole = untouched.unionByName(content).checkpoint(eager=True)
-        return wh.replace(whole, layer, table, SUMMARY_PARTITIONS)
-    return wh.replace_partitions(content, layer, table, SUMMARY_PARTITIONS)
+               .unionByName(with_summary_partitions(new_rows.select(*SUMMARY_COLUMNS))))
+    replaced = [f"year={m.year}/month={m.month}" for m in months.collect()]  # bounded by the calendar
+    return wh.replace_partitions(content, layer, table, SUMMARY_PARTITIONS, replaced)
 
 
 def publish_summary(wh: Warehouse, summary: DataFrame, table: str = SUMMARY_TABLE) -> int:
     """Replace the published summary with ``summary`` (kept when it is empty)."""
-    return wh.publish_nonempty(with_summary_partitions(summary.select(*SUMMARY_COLUMNS)),
-                               PRESENTATION, table, SUMMARY_PARTITIONS)
+    return wh.replace(with_summary_partitions(summary.select(*SUMMARY_COLUMNS)), PRESENTATION, table,
+                      SUMMARY_PARTITIONS, keep_if_empty=True)
 
 
 def current_rows_where(obs: DataFrame, locations: DataFrame, keep) -> DataFrame:
@@ -73,14 +58,14 @@ def current_rows_where(obs: DataFrame, locations: DataFrame, keep) -> DataFrame:
 
     A current version satisfies ``keep`` only if its report id has some row
     that does, so the ids of rows that pass ``keep`` on their own are found
-    first (a scan with a broadcast lookup, no shuffle of the table); the
+    first, from narrow rows; the
     version rule then runs over all versions of those ids only.
     """
     from nimbus.plans.observations import attach_location_key, conform_rows, conformed_observations
 
     keyed = conform_rows(attach_location_key(obs, locations))
     ids = keep(keyed).select("obs_id").distinct()
-    versions = obs.join(size_checked(ids), "obs_id", "left_semi")
+    versions = obs.join(ids, "obs_id", "left_semi")
     return keep(conformed_observations(versions, locations))
 
 
@@ -90,7 +75,7 @@ def replace_groups(wh: Warehouse, obs: DataFrame, locations: DataFrame, affected
     report and put them in place of their old rows; groups that no longer have
     rows disappear. ``affected`` may hold a NULL location key.
     """
-    affected = size_checked(affected.select(*GROUP_KEY).distinct())
+    affected = affected.select(*GROUP_KEY).distinct()
 
     def in_groups(df: DataFrame) -> DataFrame:
         return df.join(affected, null_safe_on(df, affected, GROUP_KEY), "left_semi")
@@ -98,7 +83,7 @@ def replace_groups(wh: Warehouse, obs: DataFrame, locations: DataFrame, affected
     recomputed = daily_summary(current_rows_where(obs, locations, in_groups))
     months = months_of(affected)
     current = wh.read(PRESENTATION, table)
-    in_months = current.join(size_checked(months), SUMMARY_PARTITIONS, "left_semi")
+    in_months = current.join(months, SUMMARY_PARTITIONS, "left_semi")
     kept = in_months.join(affected, null_safe_on(in_months, affected, GROUP_KEY), "left_anti")
     return rewrite_months(wh, months, kept, recomputed, table)
 
@@ -142,8 +127,8 @@ def affected_groups(new_rows: DataFrame, earlier_rows: DataFrame, locations: Dat
 
 def incremental_merge(wh: Warehouse, obs: DataFrame, locations: DataFrame, cutoff: dt.datetime,
                       table: str = SUMMARY_TABLE) -> DataFrame:
-    """Publish the summary of rows loaded before ``cutoff``, then merge the rows
-    loaded from ``cutoff`` on by recomputing only the groups they touch.
+    """Merge the rows loaded from ``cutoff`` on into the summary of those before it,
+    recomputing only the groups they touch, and publish the result.
 
     The result equals the summary over the whole table, whatever the cut-off;
     rerunning with the same cut-off ends in the same state.
@@ -153,31 +138,36 @@ def incremental_merge(wh: Warehouse, obs: DataFrame, locations: DataFrame, cutof
     c = ntz_literal(cutoff)
     before = obs.where(F.col("ingested_at") < c)
     after = obs.where(F.col("ingested_at") >= c)
-    publish_summary(wh, daily_summary(conformed_observations(before, locations)), table)
+    # Only this run sees the prior state; readers go from the published summary to the merged one.
+    wh.replace(with_summary_partitions(daily_summary(conformed_observations(before, locations))),
+               PRESENTATION, table, SUMMARY_PARTITIONS, publish=False)
     affected = affected_groups(after, before, locations)
     replace_groups(wh, obs, locations, affected, table)
     return wh.read(PRESENTATION, table).select(*SUMMARY_COLUMNS)
 
 
-def export_folder(spark: SparkSession, summary: DataFrame, folder: str) -> DataFrame:
-    """Write the summary under ``folder`` in one sub-folder per year and month.
+def export_folder(wh: Warehouse, summary: DataFrame, name: str = SUMMARY_TABLE) -> DataFrame:
+    """Write the summary in one folder per year and month, in place of the last export.
 
-    Each run writes a new version folder and then points ``_current`` at it,
-    so readers switch from one complete export to the next in one step and
-    never see a half-written one. Returns the export as read back.
+    Readers find the folders of the current export in the newest version file, so
+    they never see a half-written one. Returns the export as read back.
     """
-    version = f"{folder.rstrip('/')}/v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    (with_summary_partitions(summary.select(*SUMMARY_COLUMNS))
-        .write.mode("errorifexists").partitionBy(*SUMMARY_PARTITIONS).parquet(version))
-    spark.createDataFrame([(version,)], "path string").coalesce(1) \
-         .write.mode("overwrite").json(f"{folder.rstrip('/')}/_current")
-    return read_export(spark, folder)
-
-
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The export that ``_current`` points at."""
-    path = spark.read.json(f"{folder.rstrip('/')}/_current").first()["path"]
-    return spark.read.parquet(path).select(*SUMMARY_COLUMNS, *SUMMARY_PARTITIONS)
+    wh.replace(with_summary_partitions(summary.select(*SUMMARY_COLUMNS)), EXPORTS, name, SUMMARY_PARTITIONS)
+    return wh.read(EXPORTS, name)
+
+
+def export_json(wh: Warehouse, summary: DataFrame, name: str = "weather_summary_json") -> DataFrame:
+    """Write every summary row as a line of JSON, in one folder per month, in place of the last export.
+
+    Returns the lines as read back: the fields, ``month`` (yyyymm) and the line as ``record``.
+    """
+    lines = summary.select(json_record(SUMMARY_COLUMNS).alias("value"),
+                           F.floor(F.col("date_key") / 100).cast("int").alias("month"))
+    wh.replace(lines, EXPORTS, name, ["month"], file_format="text")
+    fields = summary.select(*SUMMARY_COLUMNS).schema
+    parsed = F.from_json("value", fields)
+    return wh.read(EXPORTS, name).select(parsed.alias("r"), "month", "value").select(
+        "r.*", "month", F.col("value").alias("record"))
 
 
 def export_jdbc(summary: DataFrame, url: str, table: str, properties: dict[str, str],

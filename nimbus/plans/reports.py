@@ -9,6 +9,8 @@ which Spark limits per group before and after the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,3 +108,23 @@ def latest_kpis(summary: DataFrame) -> DataFrame:
         _display(F.col("total_rainfall"), 1, " mm").alias("rainfall_text"),
         _display(F.col("rain_probability") * 100, 0, " %").alias("rain_chance_text"),
     )
+
+
+def named_summary(summary: DataFrame, dim_location: DataFrame, keys: list[int] | None = None,
+                  first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Summary rows with their location's name and region.
+
+    ``keys`` and the two dates (inclusive) are optional. On a stored summary the
+    filters reach the scan: months outside the dates are not read.
+    """
+    rows = summary
+    if keys is not None:
+        rows = rows.where(F.col("location_key").isin(keys))
+    for day, compare in ((first, "__ge__"), (last, "__le__")):
+        if day is not None:
+            month = F.col("year") * 100 + F.col("month")
+            rows = rows.where(getattr(month, compare)(day.year * 100 + day.month)
+                              & getattr(F.col("date_key"), compare)(day.year * 10000 + day.month * 100 + day.day))
+    names = dim_location.select("location_key", "location", "region")
+    rest = [c for c in SUMMARY_COLUMNS if c != "location_key"]
+    return rows.join(names, "location_key", "left").select("location_key", "location", "region", *rest)

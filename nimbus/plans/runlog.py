@@ -8,9 +8,12 @@ the last close without sorting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ranges of run ids that are put in order separately.
+RANGES = 32
+
 RUN_LOG_COLUMNS = ["id", "process_name", "status", "start_time", "end_time",
                    "records_loaded", "message"]
 
@@ -23,7 +26,7 @@ def _per_run(writes: DataFrame) -> DataFrame:
     is_close = F.col("write_seq") >= 1
     last_close = F.max_by(
         F.struct("status", "records_loaded", "message", "written_at"),
-        F.when(is_close, F.col("write_seq")))
+        F.when(is_close, F.struct("write_seq", "written_at")))
     opening = F.min_by(F.struct("process_name", "written_at"), F.when(is_open, F.col("written_at")))
     return w.groupBy("log_id").agg(
         F.count_if(is_open).alias("opens"),
@@ -63,6 +66,59 @@ def run_log_anomalies(writes: DataFrame) -> DataFrame:
             .where(F.col("anomaly").isNotNull()))
 
 
+def stage_failure_streaks(current: DataFrame) -> DataFrame:
+    """One row per unbroken series of failed runs of a stage; runs without an outcome don't count.
+
+    The window holds one stage's runs, five narrow columns each.
+    """
+    order = Window.partitionBy("process_name").orderBy("start_time", "id")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    failed = F.col("status") == "failed"
+    runs = (current.where(F.col("status") != "running")
+            .withColumn("others_before", F.count_if(~failed).over(upto))
+            .withColumn("others", F.count_if(~failed).over(Window.partitionBy("process_name"))))
+    place = F.struct("start_time", "id")
+    last = F.max_by(F.struct("id", "end_time", "message"), place)
+    return (runs.where(failed).groupBy("process_name", "others_before", "others").agg(
+                F.min_by("id", place).alias("first_id"), last.alias("last"),
+                F.count("*").alias("failures"), F.min("start_time").alias("first_start_time"))
+            .select("process_name", "first_id", F.col("last.id").alias("last_id"), "failures", "first_start_time",
+                    F.col("last.end_time").alias("last_end_time"), F.col("last.message").alias("last_message"),
+                    (F.col("others_before") == F.col("others")).alias("ongoing")))
+
+
+def refresh_history(current: DataFrame) -> DataFrame:
+    """One row per refresh: an ``extract`` run and all runs opened after it up to the next one.
+
+    A run's refresh is the greatest extract id that is not above its own. The ids are
+    cut into ranges, so that no task has to order the whole log.
+    """
+    bounds = F.array(*[F.lit(b) for b in current.stat.approxQuantile("id", [i / RANGES for i in range(1, RANGES)], 0.01)])
+    ranged = current.withColumn("part", F.size(F.filter(bounds, lambda b: b <= F.col("id"))))
+    starts = F.max(F.when(F.col("process_name") == "extract", F.col("id")))
+    earlier = ranged.groupBy("part").agg(starts.alias("last")).select(
+        "part", F.max("last").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    order = Window.partitionBy("part").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    runs = (ranged.withColumn("own", starts.over(order)).join(earlier, "part")
+            .withColumn("refresh_id", F.coalesce("own", "before")).where("refresh_id is not null"))
+    status, stage = F.col("status"), F.col("process_name")
+    first_failed = F.min_by(F.struct("process_name", "message"), F.when(status == "failed", F.col("id")))
+    published = F.when((stage == "aggregate_presentation") & (status == "success"), F.col("id"))
+    found = runs.groupBy("refresh_id").agg(
+        F.min_by("start_time", "id").alias("start_time"), F.max("end_time").alias("latest"),
+        F.count("*").alias("stages"), F.count_if(status == "running").alias("running"),
+        F.count_if(status == "failed").alias("failed"), F.count(published).alias("published"),
+        first_failed.alias("f"), F.max_by("records_loaded", published).alias("rows_published"))
+    end = F.when(F.col("running") == 0, F.col("latest"))
+    outcome = (F.when(F.col("failed") > 0, "failed")
+               .when((F.col("running") == 0) & (F.col("published") > 0), "success").otherwise("incomplete"))
+    return found.select(
+        "refresh_id", "start_time", end.alias("end_time"),
+        (F.timestamp_diff("MICROSECOND", F.col("start_time"), end) / 1e6).alias("seconds"), "stages",
+        outcome.alias("outcome"), F.col("f.process_name").alias("failed_stage"),
+        F.col("f.message").alias("failed_message"), "rows_published")
+
+
 def stage_duration_stats(current: DataFrame) -> DataFrame:
     """Monthly runs, failures, open runs, rows loaded and duration percentiles per stage.
 

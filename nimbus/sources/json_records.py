@@ -9,12 +9,3 @@ from pyspark.sql import functions as F
 def json_record(columns: list[str]) -> Column:
     """The named columns of a row as one JSON object; NULL values are written as null."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-
-
-def write_json_lines(records: DataFrame, path: str, column: str = "record") -> None:
-    """Write the JSON text in ``column`` as JSON lines under ``path``, replacing it.
-
-    The records are written in one file, in the frame's order, as a reporting
-    API serves them.
-    """
-    records.select(column).coalesce(1).write.mode("overwrite").text(path)

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from nimbus.functions.conform import parse_obs_date
 from nimbus.functions.timestamps import ntz_literal
-from nimbus.operators.lookup import size_checked
 from nimbus.plans.observations import attach_location_key, conform_rows
 from nimbus.sources.streams import stream_table
 
@@ -94,7 +93,7 @@ class OnTimeRainfallStream:
     def _current(self, rows: DataFrame, landed: DataFrame) -> DataFrame:
         """The counted reports among ``rows`` that are the newest counted version
         of their report id; other versions are found with a narrow scan."""
-        ids = size_checked(rows.select("obs_id").distinct())
+        ids = rows.select("obs_id").distinct()
         latest = (landed.select("obs_id", "ingested_at").join(ids, "obs_id", "left_semi")
                         .groupBy("obs_id").agg(F.max("ingested_at").alias("ingested_at")))
         return (rows.join(latest, ["obs_id", "ingested_at"], "left_semi")

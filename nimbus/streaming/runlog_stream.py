@@ -31,7 +31,7 @@ def run_state_aggregation(writes: DataFrame) -> DataFrame:
         F.max(is_close.cast("int")).alias("closed"),
         F.min_by(F.struct("process_name", "written_at"), F.when(is_open, F.col("written_at"))).alias("open_write"),
         F.max_by(F.struct("status", "records_loaded", "message", "written_at"),
-                 F.when(is_close, F.col("write_seq"))).alias("last_close"),
+                 F.when(is_close, F.struct("write_seq", "written_at"))).alias("last_close"),
         F.max("written_at").alias("last_written_at"))
 
 

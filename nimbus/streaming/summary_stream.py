@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from nimbus.functions.conform import parse_obs_date
 from nimbus.plans.observations import attach_location_key, conform_rows
-from nimbus.operators.lookup import size_checked
 from nimbus.plans.pipeline import SUMMARY_PARTITIONS, with_summary_partitions
 from nimbus.plans.publish import GROUP_KEY, months_of, null_safe_on, rewrite_months
 from nimbus.plans.summary import SUMMARY_COLUMNS, daily_summary
@@ -65,18 +64,18 @@ class SummaryStream:
         landed = self.landed()
         this = landed.where(F.col("batch") == batch_id)
         earlier = landed.where(F.col("batch") < batch_id)
-        ids = size_checked(this.select("obs_id").distinct())
+        ids = this.select("obs_id").distinct()
         # Find the landed partitions holding earlier versions of this batch's
         # reports with a narrow scan (three columns), then read only those.
         holders = (earlier.select("obs_id", "batch", "obs_month").join(ids, "obs_id", "left_semi")
                           .select("batch", "obs_month").distinct())
-        replaced = earlier.join(size_checked(holders), ["batch", "obs_month"], "left_semi") \
+        replaced = earlier.join(holders, ["batch", "obs_month"], "left_semi") \
                           .join(ids, "obs_id", "left_semi")
         touched = this.unionByName(replaced)
         keys = conform_rows(attach_location_key(touched.drop("obs_month", "batch"), self.locations))
-        affected = size_checked(keys.select(*GROUP_KEY).distinct())
+        affected = keys.select(*GROUP_KEY).distinct()
         months = months_of(affected)
-        month_codes = size_checked(months.select((F.col("year") * 100 + F.col("month")).alias("obs_month")))
+        month_codes = months.select((F.col("year") * 100 + F.col("month")).alias("obs_month"))
         upto = landed.where(F.col("batch") <= batch_id)
         in_months = upto.join(month_codes, "obs_month", "left_semi")
         latest = (upto.join(in_months.select("obs_id").distinct(), "obs_id", "left_semi")
@@ -88,7 +87,7 @@ class SummaryStream:
         recomputed = daily_summary(rows)
         if self.wh.exists(PRESENTATION, self.table):
             old = self.wh.read(PRESENTATION, self.table)
-            in_m = old.join(size_checked(months), SUMMARY_PARTITIONS, "left_semi")
+            in_m = old.join(months, SUMMARY_PARTITIONS, "left_semi")
             kept = in_m.join(affected, null_safe_on(in_m, affected, GROUP_KEY), "left_anti")
             rewrite_months(self.wh, months, kept, recomputed, self.table)
         else:

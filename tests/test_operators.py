@@ -211,14 +211,3 @@ def test_rain_label_consistency_counts_pairs(spark):
     assert (r.station_id, r.pairs, r.agree, r.disagree, r.unknown_pairs) == \
         (1, len(known), sum(x == y for x, y in known), sum(x != y for x, y in known),
          len(pairs) - len(known))
-
-
-def test_lookup_join_beyond_the_bound_uses_a_shuffle_with_same_rows(spark):
-    from nimbus.operators.lookup import lookup_join
-
-    big = spark.range(0, 5000).select((F.col("id") % 50).alias("k"), F.col("id"))
-    small = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    within = lookup_join(big, small, "k", "left")
-    beyond = lookup_join(big, small, "k", "left", max_rows=0)
-    assert "BroadcastHashJoin" in within._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, within.collect())) == sorted(map(tuple, beyond.collect()))

@@ -137,27 +137,106 @@ def test_run_log_last_close_wins_and_unknown_close_is_ignored(spark, warehouse_d
     assert got[b].status == "running" and got[b].end_time is None
 
 
-def test_layer_sql_over_the_catalog(spark, sf001, warehouse_dir):
-    from nimbus.plans.summary import STAR_SUMMARY_SQL
+def test_layer_sql_over_the_tables_of_a_run(spark, sf001, warehouse_dir):
     from nimbus.sources.tables import SourceTables
 
     t = SourceTables(spark, sf001)
     wh = Warehouse(spark)
     published = pipeline.full_refresh(wh, t.obs_csv_lines(), t.weather_locations())
-    names = wh.register_catalog()
-    assert "warehouse_layer.fact_weather" in names and "log.etl_log_writes" in names
-    via_sql = wh.sql(STAR_SUMMARY_SQL)
-    assert same_rows(rows_of(via_sql.collect()), rows_of(published.collect())) == "ok"
-    count = wh.sql("SELECT count(*) AS n FROM presentation_layer.weather_summary_daily").first().n
-    assert count == published.count()
-
-
-def test_recent_rows_written_as_json_lines(spark, sf001, warehouse_dir):
+    by_sql = wh.sql("""
+        WITH facts AS (
+            SELECT location_key, date_key, wind_gust_dir AS gust, rainfall, max_temp AS top
+            FROM warehouse_layer.fact_weather JOIN warehouse_layer.dim_weather_condition USING (condition_key)
+            WHERE date_key IN (SELECT date_key FROM warehouse_layer.dim_date))
+        SELECT location_key, date_key, gust, sum(rainfall), max(top) FROM facts GROUP BY ALL""")
+    want = published.select("location_key", "date_key", "dominant_wind_dir", "total_rainfall", "max_temp")
+    assert same_rows(rows_of(by_sql.collect()), rows_of(want.collect())) == "ok"
+    text = wh.sql("SELECT 'log.etl_log_writes' AS t, count(*) AS n FROM Presentation_Layer.weather_summary_daily").first()
+    assert (text.t, text.n) == ("log.etl_log_writes", published.count())
+    assert not spark.catalog.databaseExists("presentation_layer")
+
+
+def test_recent_rows_are_stored_as_json(spark, sf001, warehouse_dir):
     import json
 
     from nimbus import jobs
 
     got = jobs.recent_summaries_json(spark, sf001).collect()
-    lines = [r.value for r in spark.read.text(f"{warehouse_dir}/exports/recent_summaries_json").collect()]
-    assert [json.loads(x) for x in lines] == [json.loads(r.record) for r in got]
-    assert len(lines) == 10
+    assert len(got) == 10
+    assert all(json.loads(r.record)["date_key"] == r.date_key for r in got)
+
+
+def test_a_run_keeps_its_own_tables_while_others_write(spark, warehouse_dir):
+    mine, other = Warehouse(spark), Warehouse(spark)
+    mine.replace(spark.range(3), "staging_layer", "t")
+    other.replace(spark.range(5), "staging_layer", "t")
+    assert mine.read("staging_layer", "t").count() == 3
+    assert other.read("staging_layer", "t").count() == 5
+    assert Warehouse(spark).read("staging_layer", "t").count() == 5
+
+
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, warehouse_dir):
+    wh = Warehouse(spark)
+    wh.replace(spark.range(4), "presentation_layer", "t")
+    broken = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        wh.replace(broken, "presentation_layer", "t")
+    assert Warehouse(spark).read("presentation_layer", "t").count() == 4
+
+
+def test_pipeline_jobs_at_the_same_time(spark, sf001, warehouse_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from nimbus import jobs
+
+    alone = {f.__name__: f(spark, sf001).count() for f in (jobs.transform_to_star, jobs.aggregate_presentation,
+                                                           jobs.extract_to_staging, jobs.full_refresh)}
+    with ThreadPoolExecutor(4) as pool:
+        together = {name: pool.submit(lambda f: f(spark, sf001).count(), getattr(jobs, name)) for name in alone}
+        assert {name: f.result() for name, f in together.items()} == alone
+    # Each round runs seven stages; none is missing from the log, and none failed.
+    logged = runlog.run_log_current(Warehouse(spark).read(LOG, pipeline.RUN_LOG_TABLE)).collect()
+    assert [r.status for r in logged] == ["success"] * 14
+
+
+def test_emptied_month_disappears_and_others_keep_their_files(spark, warehouse_dir):
+    wh = Warehouse(spark)
+    cols = "location_key long, date_key int, avg_temp double, max_temp double, min_temp double, avg_humidity double, " \
+           "total_rainfall double, dominant_wind_dir string, rain_probability double"
+    rows = [(1, 20240101, 1.0, 1.0, 1.0, 1.0, 1.0, "N", 0.5), (1, 20240201, 1.0, 1.0, 1.0, 1.0, 1.0, "N", 0.5)]
+    publish.publish_summary(wh, spark.createDataFrame(rows, cols))
+    files = {f for f in wh.read(PRESENTATION, pipeline.SUMMARY_TABLE).inputFiles() if "month=2" in f}
+    none = pipeline.with_summary_partitions(spark.createDataFrame([], cols))
+    publish.rewrite_months(wh, spark.createDataFrame([(2024, 1)], "year int, month int"), none, none)
+    assert {*wh.read(PRESENTATION, pipeline.SUMMARY_TABLE).inputFiles()} == files
+
+
+@pytest.mark.parametrize("cutoff", ["2018-01-01", "2022-06-01", "2030-01-01"])
+def test_merge_gives_the_whole_summary_for_any_cutoff(spark, sf001, warehouse_dir, cutoff):
+    from nimbus import jobs
+
+    want = rows_of(jobs.daily_summary(spark, sf001).collect())
+    for _ in range(2):  # on a new warehouse, then on the summary that is there
+        assert same_rows(rows_of(jobs.incremental_summary_merge(spark, sf001, cutoff).collect()), want) == "ok"
+
+
+def test_files_delivered_during_a_session_are_read(spark, warehouse_dir):
+    import os
+    import tempfile
+
+    from nimbus import jobs
+
+    folder = tempfile.mkdtemp(prefix="nimbus-delivery-")
+    os.makedirs(f"{folder}/obs_csv_lines.parquet")
+
+    def deliver(n):  # made-up delivery files
+        lines = [(f"f{n}.csv", 1, "Date,Location,MinTemp"), (f"f{n}.csv", 2, "2024-01-01,Perth,12.5f"),
+                 (f"f{n}.csv", 3, "2024-01-02,Perth,1e1"), (f"f{n}.csv", 4, '2024-01-03,Perth,"NaN"')]
+        import pandas as pd
+        pd.DataFrame(lines, columns=["file_name", "line_no", "line"]).to_parquet(f"{folder}/obs_csv_lines.parquet/{n}.parquet")
+
+    deliver(1)
+    assert [r.min_temp for r in jobs.extract_to_staging(spark, folder).orderBy("line_no").collect()] == [None, 10.0, None]
+    deliver(2)
+    assert jobs.extract_to_staging(spark, folder).count() == 6
+    assert jobs.csv_load_report(spark, folder).count() == 2
