@@ -21,21 +21,21 @@ from pyspark.sql import functions as F
 from nimbus.llm.text_hashes import portions, word_hashes
 
 #: Labelled documents that the model is fitted on, at most. Memory on the driver depends on it.
-SAMPLE = 20_000
-#: Standard errors by which a word's share of toxic and other texts must differ to become a feature.
-SEPARATION = 4.0
+SAMPLE = 6_000
 GRADES = 3
 
 
-def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct words of each text, and the text they are from."""
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words of each text, of the words after them, and the text they are from."""
     words, firsts = word_hashes(texts)
+    after = np.append(words, np.uint64(0))[1:]
+    after[firsts[1:][firsts[1:] > 0] - 1] = 0
     owners = np.repeat(np.arange(len(texts)), np.diff(firsts))
     order = np.lexsort((words, owners))
-    words, owners = words[order], owners[order]
+    words, after, owners = words[order], after[order], owners[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (owners[1:] != owners[:-1])
-    return words[new], owners[new]
+    return words[new], after[new], owners[new]
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -81,11 +81,12 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, n_grades: int,
 
 @dataclass
 class SeverityModel:
-    """Sorted hashes of the words that count, their weights, and the thresholds."""
+    """Sorted hashes of the words that count, their weights, the thresholds, and the score of toxic texts."""
 
     words: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
+    toxic_from: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The sum of the weights of each text's distinct words."""
@@ -102,29 +103,37 @@ class SeverityModel:
         pairs = np.unique(owners * len(self.words) + at[hit])
         return np.bincount(pairs // len(self.words), self.weights[pairs % len(self.words)], len(texts))
 
-    def above(self, texts: pa.Array) -> np.ndarray:
-        return chances(self.scores(texts), self.thresholds)
 
+def telling_words(words: np.ndarray, after: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words that are more or less common in toxic texts than chance explains, sorted; True if more.
 
-def telling_words(words: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words whose share of toxic texts differs clearly from their share of others, sorted; True if larger."""
-    found, at = np.unique(words, return_inverse=True)
-    n1, n0 = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
-    in_toxic = np.bincount(at, toxic[owners], len(found))
-    in_all = np.bincount(at, minlength=len(found))
-    share = in_all / (n1 + n0)
-    difference = in_toxic / n1 - (in_all - in_toxic) / n0
-    error = np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) + 1e-12
-    kept = (np.abs(difference) / error >= SEPARATION) & (in_all >= 3)
-    return found[kept], difference[kept] > 0
-
-
-def fit_severity(words: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> SeverityModel:
+    ``toxic`` says for each word whether its text is. A word counts once with the
+    same word ``after`` it, as copies of one text are no further evidence. The
+    measure is the likelihood-ratio statistic. Its limit grows with the number of
+    words looked at, so that chance gives about one word in all.
+    """
+    order = np.lexsort((after, words))
+    words, after, toxic = words[order], after[order], toxic[order]
+    new = np.append(True, (words[1:] != words[:-1]) | (after[1:] != after[:-1]))
+    found, at = np.unique(words[new], return_inverse=True)
+    in_toxic = np.bincount(at, toxic[new], len(found))
+    in_all = np.bincount(at, minlength=len(found)).astype(float)
+    share = toxic[new].mean()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        more = np.nan_to_num(in_toxic * np.log(in_toxic / (in_all * share)))
+        less = np.nan_to_num((in_all - in_toxic) * np.log((in_all - in_toxic) / (in_all * (1 - share))))
+    tested = in_all >= 3
+    kept = tested & (more + less >= np.log(max(2, tested.sum())))
+    return found[kept], in_toxic[kept] > in_all[kept] * share
+
+
+def fit_severity(words: np.ndarray, after: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> SeverityModel:
     """Fit the model on distinct ``words`` of texts (``owners``) that are ``toxic`` or not."""
-    chosen, worse = telling_words(words, owners, toxic)
-    if not len(chosen) or not toxic.any():
-        share = min(max(toxic.mean() if len(toxic) else 0.0, 1e-6), 0.4)
-        return SeverityModel(chosen[:0], np.zeros(0), np.full(GRADES, -np.log(share / (1 - share))))
+    share = toxic.mean() if len(toxic) else 0.0
+    chosen, worse = telling_words(words, after, toxic[owners]) if 0 < share < 1 else (words[:0], np.zeros(0, bool))
+    if not worse.any():
+        share = min(max(share, 1e-6), 1 - 1e-6)
+        return SeverityModel(chosen[:0], np.zeros(0), np.full(GRADES, -np.log(share / (1 - share))), np.inf)
     at = np.minimum(np.searchsorted(chosen, words), len(chosen) - 1)
     hit = chosen[at] == words
     features = np.zeros((len(toxic), len(chosen)))
@@ -133,7 +142,12 @@ def fit_severity(words: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> Se
     steps = np.quantile(used[toxic], [i / GRADES for i in range(1, GRADES)])
     grades = np.where(toxic, 1 + (used[:, None] > steps[None, :]).sum(axis=1), 0)
     weights, thresholds = fit_ordinal(features, grades, GRADES)
-    return SeverityModel(chosen, weights, thresholds)
+    # The score from which on a text counts as toxic: the one with the fewest errors on these texts.
+    scores = features @ weights
+    steps = np.unique(scores)
+    cuts = (steps[1:] + steps[:-1]) / 2
+    errors = [int(((scores >= cut) != toxic).sum()) for cut in cuts]
+    return SeverityModel(chosen, weights, thresholds, float(cuts[int(np.argmin(errors))]))
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SeverityModel:
@@ -149,20 +163,23 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     def words(batches):
         for batch in batches:
             for at, texts in portions(batch.column(1)):
-                found, owners = distinct_words(texts)
+                found, after, owners = distinct_words(texts)
                 ends = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(found.view(np.int64)))], names=["toxic", "words"])
+                     *(pa.ListArray.from_arrays(pa.array(ends), pa.array(x.view(np.int64))) for x in (found, after))],
+                    names=["toxic", "words", "after"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
-    table = texts.select("toxic", "text").mapInArrow(words, "toxic boolean, words array<long>").toArrow()
-    lists = table["words"].combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) and lists.num_chunks else lists
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False) if len(table) else np.zeros(0, np.int64)
-    found = lists.flatten().to_numpy().view(np.uint64) if len(table) else np.zeros(0, np.uint64)
-    return fit_severity(found, np.repeat(np.arange(len(sizes)), sizes),
-                        np.array(table["toxic"].to_pylist(), bool))
+    table = texts.select("toxic", "text").mapInArrow(words, "toxic boolean, words array<long>, after array<long>").toArrow()
+    rows = table.combine_chunks().to_batches()
+    if not rows:
+        return fit_severity(*[np.zeros(0, np.uint64)] * 2, np.zeros(0, int), np.zeros(0, bool))
+    lists = rows[0].column("words")
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    found, after = (rows[0].column(c).flatten().to_numpy().view(np.uint64) for c in ("words", "after"))
+    return fit_severity(found, after, np.repeat(np.arange(len(sizes)), sizes),
+                        rows[0].column("toxic").to_numpy(zero_copy_only=False))
 
 
 def severity_of(text: Column, model: SeverityModel, spark: SparkSession) -> Column:
@@ -171,10 +188,11 @@ def severity_of(text: Column, model: SeverityModel, spark: SparkSession) -> Colu
 
     @F.arrow_udf("severity double, toxic_chance double, toxic boolean")
     def grade(texts: pa.Array) -> pa.Array:
-        above = [models.value.above(portion) for _, portion in portions(texts)]
-        above = np.concatenate(above) if above else np.zeros((0, GRADES))
+        model = models.value
+        scores = np.concatenate([np.zeros(0), *(model.scores(portion) for _, portion in portions(texts))])
+        above = chances(scores, model.thresholds)
         return pa.StructArray.from_arrays(
-            [pa.array(above.sum(axis=1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= 0.5)],
+            [pa.array(above.sum(axis=1)), pa.array(above[:, 0]), pa.array(scores >= model.toxic_from)],
             names=["severity", "toxic_chance", "toxic"])
 
     return grade(text)
