@@ -7,23 +7,25 @@ asking what each of its rules costs, needs only the stored bits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 8
 
-#: Each rule with the condition under which a document fails it. A rule's bit is its place here;
-#: new rules are added at the end, so that stored ledgers stay valid.
+#: Each rule with the condition, on the measurements, under which a document fails it. A rule's bit
+#: is its place here; new rules are added at the end, so that stored ledgers stay valid.
 RULES = {
-    "too_few_words": "n_words < 20",
-    "repeated_passages": "100 * n_repeat_words > 30 * n_words",
-    "symbols": "10 * n_symbols > n_words",
-    "duplicate_lines": "n_lines >= 4 and 2 * n_dup_lines > n_lines",
-    "stuttering": "10 * n_echoed_words > 3 * n_words",
-    "shouting": "2 * n_upper > n_letters",
-    "odd_word_length": "word_chars > 20 * n_words or word_chars < 2 * n_words",
-    "few_letters": "2 * n_letters < word_chars",
+    "too_few_words": lambda m: m["n_words"] < 20,
+    "repeated_passages": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
+    "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "duplicate_lines": lambda m: (m["n_lines"] >= 4) & (2 * m["n_dup_lines"] > m["n_lines"]),
+    "stuttering": lambda m: 10 * m["n_echoed_words"] > 3 * m["n_words"],
+    "shouting": lambda m: 2 * m["n_upper"] > m["n_letters"],
+    "odd_word_length": lambda m: (m["word_chars"] > 20 * m["n_words"]) | (m["word_chars"] < 2 * m["n_words"]),
+    "few_letters": lambda m: 2 * m["n_letters"] < m["word_chars"],
 }
 
 #: Rules in force by policy version.
@@ -40,9 +42,18 @@ def policy_mask(version: int) -> int:
     return sum(1 << names.index(rule) for rule in POLICIES[version])
 
 
-def chars_left(text: str, pattern: str) -> Column:
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def count_of(column: Column) -> Column:
+    return column.cast("long")
+
+
+def chars_left(text: Column, pattern: str) -> Column:
     """Characters of ``text`` after everything that matches ``pattern`` is taken out."""
-    return F.char_length(F.regexp_replace(F.col(text), pattern, "")).cast("long")
+    return count_of(F.char_length(F.regexp_replace(text, pattern, "")))
 
 
 def covered_words(starts: Column) -> Column:
@@ -52,53 +63,71 @@ def covered_words(starts: Column) -> Column:
     return F.aggregate(steps, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """Measurements of every whole text, with all columns of ``docs`` in ``doc``."""
-    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).withColumn(
-        "text", F.coalesce("doc.text", F.lit("")))
-    split = texts.select(
-        "doc",
-        F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"),
-        F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD)).alias("lines"),
-        chars_left("text", r"[^#*$%&|<>]+").alias("n_symbols"),
-        chars_left("text", r"\P{Lu}+").alias("n_upper"),
-        chars_left("text", r"\P{L}+").alias("n_letters"))
-    words = F.col("words")
-    hashes = split.select(
-        "doc", "n_symbols", "n_upper", "n_letters",
-        F.size(words).cast("long").alias("n_words"),
-        F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
-    windows = hashes.select(
-        "*",
-        F.size(F.filter("hashes", lambda h, i: h == F.get("hashes", i - 1))).cast("long").alias("n_echoed_words"),
-        F.when(F.size("hashes") >= WINDOW, F.transform(
-            F.sequence(F.lit(1), F.size("hashes") - (WINDOW - 1)),
-            lambda i: F.xxhash64(F.slice("hashes", i, WINDOW)))).alias("windows")).drop("hashes")
-    # Most texts repeat no window; only the others are sorted to find which ones.
-    ordered = windows.withColumn("windows", F.when(
-        F.size(F.array_distinct("windows")) < F.size("windows"),
-        F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    again = F.filter("windows", lambda x, i: F.coalesce(
-        (x.h == F.get("windows", i - 1).h), F.lit(False)) | F.coalesce(
-        (x.h == F.get("windows", i + 1).h), F.lit(False)))
-    found = ordered.withColumn("windows", F.sort_array(F.transform(again, lambda x: x.i)))
-    return found.withColumn("n_repeat_words", F.coalesce(
-        covered_words(F.col("windows")), F.lit(0).cast("long"))).drop("windows")
+def repeated_words(hashes: Column) -> Column:
+    """Words in windows of eight that the text has twice or more."""
+
+    def in_repeats(windows: Column) -> Column:
+        # Windows side by side in order of their hash: those equal to a neighbour occur again.
+        ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        again = bound(ordered, lambda o: F.filter(o, lambda x, i: F.coalesce(
+            x["h"] == F.get(o, i - 1)["h"], F.lit(False)) | F.coalesce(x["h"] == F.get(o, i + 1)["h"], F.lit(False))))
+        starts = F.sort_array(F.transform(again, lambda x: x["i"]))
+        # Most texts repeat no window, and need no sorting.
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(
+            bound(starts, covered_words))
+
+    windows = F.transform(F.sequence(F.lit(1), F.size(hashes) - (WINDOW - 1)),
+                          lambda i: F.xxhash64(F.slice(hashes, i, WINDOW)))
+    return F.when(F.size(hashes) < WINDOW, F.lit(0).cast("long")).otherwise(bound(windows, in_repeats))
+
+
+def measurements(text: Column) -> Column:
+    """All measurements of a whole text, as one structure."""
+
+    def of_words(words: Column) -> Column:
+        lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
+        return F.struct(
+            count_of(F.size(words)).alias("n_words"),
+            count_of(F.char_length(F.array_join(words, ""))).alias("word_chars"),
+            chars_left(text, r"[^#*$%&|<>]+").alias("n_symbols"),
+            chars_left(text, r"\P{Lu}+").alias("n_upper"),
+            chars_left(text, r"\P{L}+").alias("n_letters"),
+            bound(lines, lambda x: F.struct(
+                count_of(F.size(x)).alias("all"),
+                count_of(F.size(x) - F.size(F.array_distinct(x))).alias("again"))).alias("lines"),
+            bound(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.struct(
+                repeated_words(h).alias("repeated"),
+                count_of(F.size(F.filter(h, lambda x, i: x == F.get(h, i - 1)))).alias("echoed"))).alias("order"))
+
+    flat = ["n_words", "word_chars", "n_symbols", "n_upper", "n_letters"]
+    return bound(bound(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), of_words), lambda m: F.struct(
+        *[m[name].alias(name) for name in flat], m["lines"]["all"].alias("n_lines"),
+        m["lines"]["again"].alias("n_dup_lines"), m["order"]["repeated"].alias("n_repeat_words"),
+        m["order"]["echoed"].alias("n_echoed_words")))
+
+
+MEASURED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
+            "n_echoed_words", "n_upper", "n_letters"]
+
+
+def ledger_entry(text: Column) -> Column:
+    """The measurements of a text, and in ``failures`` a bit for every rule it fails."""
+
+    def judged(m: Column) -> Column:
+        bits = [F.when(fails(m), F.lit(1 << bit).cast("long")).otherwise(0) for bit, fails in enumerate(RULES.values())]
+        return F.struct(*[m[name].alias(name) for name in MEASURED], sum(bits[1:], bits[0]).alias("failures"))
+
+    return bound(measurements(F.coalesce(text, F.lit(""))), judged)
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
-    """Evaluate every rule once: ``doc``, the measurements and the bits in ``failures``.
+    """Evaluate every rule once: ``doc_id``, the measurements and the bits in ``failures``.
 
     A missing text has no words, and fails as too short. Each row is judged on
     its own, so repeats, missing ids and extra columns change nothing; an empty
     table gives no rows.
     """
-    bits = [F.when(F.expr(condition), F.lit(1 << bit).cast("long")).otherwise(0)
-            for bit, condition in enumerate(RULES.values())]
-    return measured(docs).withColumn("failures", sum(bits[1:], bits[0]))
+    return docs.select("doc_id", ledger_entry(F.col("text")).alias("entry")).select("doc_id", "entry.*")
 
 
 def passes(failures: Column, version: int) -> Column:
@@ -120,16 +149,13 @@ def ablation(ledger: DataFrame, version: int) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
-    """The ledger in flat columns, with the verdicts of the base and the current policy."""
+    """The ledger with the verdicts of the base and the current policy."""
+    failures = F.col("failures")
     return rule_ledger(docs).select(
-        "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~passes(F.col("failures"), BASE)).alias("base_failed"),
-        passes(F.col("failures"), CURRENT).alias("kept"),
-        "failures", "n_lines", "n_echoed_words", "n_upper", "n_letters")
+        "doc_id", *MEASURED[:5], (~passes(failures, BASE)).alias("base_failed"),
+        passes(failures, CURRENT).alias("kept"), "failures", *MEASURED[5:])
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the current policy, unchanged."""
-    # As a filter, the verdict would be moved below the measurements, and repeat them many times over.
-    kept = F.explode(F.when(passes(F.col("failures"), CURRENT), F.array("doc")))
-    return rule_ledger(docs).select(kept.alias("doc")).select("doc.*")
+    return docs.where(passes(ledger_entry(F.col("text"))["failures"], CURRENT))
