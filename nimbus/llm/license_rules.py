@@ -48,7 +48,8 @@ LICENSES = [
     ("artistic", "artistic", r"artistic license"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("psf-2.0", "python", r"python software foundation license|psf license"),
+    ("psf-2.0", "python", r"python software foundation license"),
+    ("psf-2.0", "psf", r"psf license"),
     ("php", "php", r"php license"),
     ("ruby", "ruby", r"ruby license"),
     ("openssl", "openssl", r"openssl license"),
