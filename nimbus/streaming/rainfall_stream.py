@@ -5,14 +5,16 @@ observation day (``obs_date + 1 day``); later reports are dropped and counted.
 The decision depends on the row alone, so it holds whatever order rows arrive
 in. The stream's event-time clock is the greatest load time seen so far: a
 day closes once that clock passes ``obs_date + 4 days``, and each closed day is
-emitted exactly once, from the counted reports after the version rule.
+emitted then, from the counted reports after the version rule. When a counted
+report for a closed day arrives out of order, that day is emitted again, and its
+newest rows replace the earlier ones.
 
 Each micro-batch, idempotently:
 
 1. lands its counted reports under ``landed/batch=<id>/obs_month=<yyyymm>``;
 2. records its greatest load time and its dropped late rows under ``progress/batch=<id>``;
-3. emits the days that closed between the previous clock and the new one
-   under ``emitted/batch=<id>``.
+3. emits, under ``emitted/batch=<id>``, the days that closed between the previous
+   clock and the new one, and closed days that its reports change.
 
 A replayed batch overwrites its own partitions, so a restart after a stop
 neither loses nor double counts rows.
@@ -115,12 +117,27 @@ class OnTimeRainfallStream:
         cond = closes <= ntz_literal(now)
         if before is not None:
             cond = cond & (closes > ntz_literal(before))
-        closing = landed.where(self._months_between(first_day, last_day) & cond)
+        changed = self._changed_days(landed, batch_id, before)
+        months = sorted({d.year * 100 + d.month for d in changed})
+        again = F.col("obs_month").isin(months) & parse_obs_date(F.col("obs_date")).isin(changed)
+        closing = landed.where((self._months_between(first_day, last_day) & cond) | again)
         out = daily_rainfall(self._current(closing, landed), self.locations)
         self._write(out.select(*RAINFALL_COLUMNS).withColumn("batch", F.lit(batch_id)), "emitted", ["batch"])
 
+    def _changed_days(self, landed: DataFrame, batch_id: int, before) -> list[dt.date]:
+        """Days closed before this batch for which it holds reports, or newer versions of them."""
+        if before is None:
+            return []
+        ids = landed.where(F.col("batch") == batch_id).select("obs_id").distinct()
+        days = landed.join(ids, "obs_id", "left_semi").select(parse_obs_date(F.col("obs_date")).alias("day"))
+        closed = days.where(_close_at(F.col("day")) <= ntz_literal(before)).distinct()
+        return [row.day for row in closed.collect()]  # bounded by the calendar
+
     def emitted(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("emitted")).select(*RAINFALL_COLUMNS)
+        """The newest rows of every day emitted so far."""
+        rows = self.spark.read.parquet(self._path("emitted"))
+        newest = rows.groupBy("date_key").agg(F.max("batch").alias("batch"))
+        return rows.join(newest, ["date_key", "batch"], "left_semi").select(*RAINFALL_COLUMNS)
 
     def open_days(self) -> DataFrame:
         """Days whose window is still open, from the reports counted so far."""

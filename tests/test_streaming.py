@@ -78,6 +78,21 @@ def test_on_time_rainfall_matches_batch_rule(spark, sf001):
     assert len({(r.location_key, r.date_key) for r in emitted}) == len(emitted)
 
 
+def test_on_time_rainfall_does_not_depend_on_arrival_order(spark, sf001):
+    folder, chunks = _split_table(sf001, "weather_obs", "ingested_at", 4)
+    locations = spark.read.parquet(f"{folder}/weather_locations.parquet")
+    results = []
+    for order in ([0, 1, 2, 3], [2, 0, 3, 1]):
+        source = tempfile.mkdtemp(prefix="nimbus-stream-src-")
+        os.makedirs(f"{source}/weather_obs.parquet")
+        state = tempfile.mkdtemp(prefix="nimbus-stream-state-")
+        for n, i in enumerate(order):  # a restart after every file
+            _deliver(source, "weather_obs", [chunks[i]], n)
+            got = rainfall_stream.run_on_time_rainfall(spark, source, locations, state, max_files_per_trigger=1)
+        results.append(rows_of(got.collect()))
+    assert same_rows(*results) == "ok"
+
+
 def test_run_log_stream_matches_current_state(spark, sf001):
     folder, chunks = _split_table(sf001, "etl_log_writes", "written_at", 3)
     state = tempfile.mkdtemp(prefix="nimbus-stream-state-")
