@@ -69,12 +69,12 @@ def extract_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 def transform_to_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star schema from the delivered observation reports; return the facts."""
     t = _tables(spark, source_dir)
-    return pipeline.transform_observations(Warehouse(spark), t.weather_obs(), t.weather_locations())
+    return pipeline.transform_observations(Warehouse(spark, source=source_dir), t.weather_obs(), t.weather_locations())
 
 
 def aggregate_presentation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star schema from the given tables, then publish the daily summary."""
-    wh = Warehouse(spark)
+    wh = Warehouse(spark, source=source_dir)
     t = _tables(spark, source_dir)
     pipeline.transform_observations(wh, t.weather_obs(), t.weather_locations())
     return pipeline.aggregate_presentation(wh)
@@ -170,12 +170,12 @@ GROUP BY s.location_key, l.location, s.date_key DIV 10000
 
 
 def _published(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse of these tables, with its layers built and published if they are not yet."""
-    source = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    wh = Warehouse(spark, f"{Warehouse(spark).root}/sources/{source}")
-    if not wh.exists(PRESENTATION, pipeline.SUMMARY_TABLE):
+    """The warehouse with the layers of the given tables, published first if they are not there."""
+    wh = Warehouse(spark, source=source_dir)
+    layers = [(WAREHOUSE, "fact_weather"), (WAREHOUSE, "dim_date"), (WAREHOUSE, "dim_weather_condition"),
+              (WAREHOUSE, "dim_location"), (PRESENTATION, pipeline.SUMMARY_TABLE)]
+    if any(wh.source_of(*table) != source_dir for table in layers):
         t = _tables(spark, source_dir)
-        wh.replace(t.weather_obs(), STAGING, pipeline.STAGING_TABLE)
         pipeline.transform_observations(wh, t.weather_obs(), t.weather_locations())
         pipeline.aggregate_presentation(wh)
     return wh
@@ -183,7 +183,8 @@ def _published(spark: SparkSession, source_dir: str) -> Warehouse:
 
 def layer_sql_query(spark: SparkSession, source_dir: str, query: str = YEARLY_CLIMATE_SQL) -> DataFrame:
     """Run a SQL query over the warehouse layers of the given tables."""
-    return _published(spark, source_dir).sql(query)
+    staged = {f"{STAGING}.{pipeline.STAGING_TABLE}": _tables(spark, source_dir).weather_obs()}
+    return _published(spark, source_dir).sql(query, staged)
 
 
 def named_summary_report(spark: SparkSession, source_dir: str, keys: list[int] | None = None,

@@ -19,12 +19,3 @@ def latest_versions(df: DataFrame, key: str = "obs_id", version: str = "ingested
     return (df.withColumn("_version_rank", F.row_number().over(w))
               .where(F.col("_version_rank") == 1)
               .drop("_version_rank"))
-
-
-def distinct_versions(df: DataFrame, key: str = "obs_id", version: str = "ingested_at") -> DataFrame:
-    """One row per (key, version): exact repeats counted once.
-
-    ``dropDuplicates`` on the two identifying columns aggregates partially on
-    the map side, so repeated copies collapse before the shuffle.
-    """
-    return df.dropDuplicates([key, version])

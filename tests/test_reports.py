@@ -10,6 +10,8 @@ from nimbus import jobs
 from nimbus.plans import reports
 from nimbus.plans.summary import SUMMARY_COLUMNS
 
+from helpers import rows_of, same_rows
+
 SCHEMA = ("location_key long, date_key int, avg_temp double, max_temp double, min_temp double, "
           "avg_humidity double, total_rainfall double, dominant_wind_dir string, rain_probability double")
 
@@ -80,3 +82,19 @@ def test_rain_classifier_quality(spark, sf01, warehouse_dir):
     bad = scored.where((F.col("probability") < 0) | (F.col("probability") > 1)
                        | ((F.col("probability") >= 0.5) != (F.col("predicted") == "Yes"))).count()
     assert bad == 0
+
+
+def test_named_report_reads_the_published_summary(spark, sf001, warehouse_dir):
+    whole = jobs.named_summary_report(spark, sf001)
+    assert same_rows(rows_of(whole.select(*SUMMARY_COLUMNS).collect()),
+                     rows_of(jobs.daily_summary(spark, sf001).collect())) == "ok"
+    files = set(whole.inputFiles())
+    assert set(jobs.named_summary_report(spark, sf001).inputFiles()) == files  # nothing is published again
+    jobs.aggregate_presentation(spark, sf001)
+    assert not set(jobs.named_summary_report(spark, sf001).inputFiles()) & files
+    key = whole.where("location_key is not null").first().location_key
+    some = jobs.named_summary_report(spark, sf001, [key], dt.date(2020, 2, 10), dt.date(2020, 5, 3)).collect()
+    want = whole.where(f"location_key = {key} and date_key between 20200210 and 20200503").collect()
+    assert sorted(map(str, some)) == sorted(map(str, want))
+    counted = jobs.layer_sql_query(spark, sf001, "SELECT count(*) AS n FROM staging_layer.weather_raw").first().n
+    assert counted == spark.read.parquet(f"{sf001}/weather_obs.parquet").count()
