@@ -140,12 +140,14 @@ def location_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def location_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first location's summary rows, oldest first."""
-    return reports.location_history(daily_summary(spark, source_dir))
+    first = reports.first_location(conformed_observations(spark, source_dir))
+    return reports.location_history(summary_plans.daily_summary(first))
 
 
 def temperature_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first location's minimum, mean and maximum temperature by day."""
-    return reports.temperature_trend(daily_summary(spark, source_dir))
+    first = reports.first_location(conformed_observations(spark, source_dir))
+    return reports.temperature_trend(summary_plans.daily_summary(first))
 
 
 def latest_per_location(spark: SparkSession, source_dir: str) -> DataFrame:

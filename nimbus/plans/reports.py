@@ -50,24 +50,22 @@ def location_list(summary: DataFrame) -> DataFrame:
                    .distinct().orderBy("location_key"))
 
 
-def default_location(summary: DataFrame) -> DataFrame:
-    """A one-row frame with the smallest non-NULL location key (the report's first choice)."""
-    return summary.agg(F.min("location_key").alias("chosen_key"))
+def first_location(conformed: DataFrame) -> DataFrame:
+    """The conformed rows of the smallest location key, the report's first choice.
+
+    The key is found on that column alone and joined back as one row, before
+    anything is grouped.
+    """
+    chosen = F.broadcast(conformed.agg(F.min("location_key").alias("chosen_key")))
+    return conformed.join(chosen, F.col("location_key") == F.col("chosen_key")).drop("chosen_key")
 
 
 def location_history(summary: DataFrame, location_key: int | None = None) -> DataFrame:
-    """Every summary row of one location, oldest first.
+    """The summary rows of one location (or all of ``summary``), oldest first.
 
-    With an explicit key the filter reaches the Parquet scan. Without one the
-    smallest key is found by an aggregate and applied through a one-row
-    broadcast join, so the choice never passes through the driver.
+    On a stored summary the filter reaches the Parquet scan.
     """
-    if location_key is not None:
-        rows = summary.where(F.col("location_key") == F.lit(location_key))
-    else:
-        chosen = F.broadcast(default_location(summary))
-        rows = (summary.join(chosen, summary["location_key"] == chosen["chosen_key"], "inner")
-                       .select(*SUMMARY_COLUMNS))
+    rows = summary if location_key is None else summary.where(F.col("location_key") == F.lit(location_key))
     return rows.orderBy("date_key", F.col("dominant_wind_dir").asc_nulls_last())
 
 

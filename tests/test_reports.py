@@ -32,7 +32,7 @@ def _summary(spark):
 def test_location_list_and_history_order(spark):
     s = _summary(spark)
     assert [r[0] for r in reports.location_list(s).collect()] == [1, 2]
-    hist = reports.location_history(s).collect()
+    hist = reports.location_history(s, 1).collect()
     assert [r.date_key for r in hist] == [20231231, 20240102]
     assert [r.date_key for r in reports.location_history(s, 2).collect()] == [20240101, 20240103, 20240103]
     assert reports.location_history(s, 999).count() == 0
