@@ -51,6 +51,8 @@ def warehouse_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     base = spark.conf.get("spark.sql.warehouse.dir")
+    if base.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{base} is on each machine's own disk: set {WAREHOUSE_CONF} to a folder that all share")
     return base.rstrip("/") + "/nimbus"
 
 
