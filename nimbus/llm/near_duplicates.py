@@ -8,10 +8,12 @@ in a register with the probability Jaccard similarity of their weighted sets. A
 shingle is dropped once it arrives later than everything a register still
 waits for, so most are looked at once or twice.
 
-Texts whose signatures agree in a whole band share a bucket. Within a bucket,
-texts are compared with a few hubs, not with each other, until all belong to one
-class or every pair of different classes has been compared. Links are verified
-on the shingles themselves; classes are the connected components.
+Texts whose signatures agree in a whole band share a bucket. Everything that
+shares a bucket with the same smallest text forms a group, and links within a
+group are verified on the shingles themselves. A text is compared with the whole
+group at once, and only until the rest of the group is known to be one class, so
+a group of thousands of copies needs few comparisons. Classes are the connected
+components of the links.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.llm.components import components
@@ -30,8 +32,10 @@ from nimbus.llm.text_hashes import mixed, portions, shingle_hashes, word_hashes
 WORDS, SIMILARITY = 5, 0.8
 #: At similarity 0.8, a pair shares no band with a probability of 0.00003.
 BANDS, ROWS = 26, 5
-#: From one comparison round to the next, so many times more texts of a bucket are hubs.
-MORE_HUBS = 16
+#: A larger group is dealt into blocks of about so many texts, and every two blocks meet in a task.
+BLOCK = 1024
+#: Bits in the bitmap of documents that share a bucket (8 MB).
+MARKS = 1 << 26
 
 
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,67 +98,87 @@ def sketched(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, digest binary, bands array<long>")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``node`` (the document's id) and the sorted shingles of its text, packed."""
+def marks(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bit of every id in column ``node`` set."""
+    placed = ids.select(place_of(F.col("node")).alias("place")).selectExpr(
+        "place div 64 as word", "shiftleft(1L, cast(place % 64 as int)) as bit")
+    words = placed.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(MARKS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap.view(np.uint64)
+
+
+def place_of(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS))
+
+
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node`` (the document's id) and the sorted shingles of its text, packed.
+
+    All ids in ``wanted`` are there, and a few others: the bitmap that selects them
+    spares a join that would move every text.
+    """
+    bitmaps = docs.sparkSession.sparkContext.broadcast(marks(wanted))
 
     def sets(batches):
         for batch in batches:
-            for at, texts in portions(batch.column(1)):
+            at = batch.column(2).to_numpy(zero_copy_only=False)
+            hit = (bitmaps.value[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1
+            chosen = batch.filter(pa.array(hit))
+            for start, texts in portions(chosen.column(1)):
                 shingles, _, owners = weighted_shingles(texts)
                 ends = np.searchsorted(owners, np.arange(len(texts) + 1))
                 packed = [shingles[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.array(packed, pa.binary())], names=["node", "shingles"])
+                    [chosen.column(0).slice(start, len(texts)), pa.array(packed, pa.binary())], names=["node", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("node"), "text").mapInArrow(
+    doc_id = F.col("doc_id").cast("long")
+    return docs.where("doc_id is not null").select(doc_id.alias("node"), "text", place_of(doc_id)).mapInArrow(
         sets, "node long, shingles binary")
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets have a Jaccard similarity of 0.8 or more."""
+def links_within(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join all texts of a group that are connected by similar pairs.
 
-    def check(batches):
-        for batch in batches:
-            good = []
-            for a, b in zip(batch.column("left"), batch.column("right")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-                    good.append(False)
-                    continue
-                both = np.sort(np.concatenate([a, b]))
-                common = int((both[1:] == both[:-1]).sum())
-                good.append(common >= SIMILARITY * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", "left", "right").mapInArrow(check, "a long, b long"))
-
-
-def linked_texts(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``node, component`` of the texts with links; ``members`` has ``bucket, node, hub, n``."""
-    pairs = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    classes = written(components(written(verified(pairs, sets), "edges")), "classes")
-    hubs = 1
-    draw = F.pmod(F.xxhash64("bucket", "node"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("n")
+    Each text outside the largest class is compared with all others. So no two
+    texts that stay apart are similar, and texts of one class need no comparison.
+    """
+    sizes = np.array([len(s) for s in sets])
+    _, places = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    there = np.zeros(places.max() + 1, bool)
+    classes, asked, links = np.arange(len(nodes)), np.zeros(len(nodes), bool), []
     while True:
-        now = members.join(classes, "node", "left").select(
-            "bucket", "node", "n", F.coalesce("component", "node").alias("class"))
-        mixed_up = now.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-        open_ = written(now.join(mixed_up.select("bucket"), "bucket").withColumn("draw", draw), "open-buckets")
-        largest = open_.agg(F.max("n")).first()[0]
-        if largest is None or hubs > largest:
-            return classes
-        # Those that were hubs before need no second comparison.
-        new = open_.where((F.col("draw") < hubs * MORE_HUBS) & (F.col("draw") >= (hubs if hubs > 1 else 0)))
-        met = new.select("bucket", F.col("node").alias("x"), F.col("class").alias("x_class")).join(open_, "bucket")
-        pairs = met.where("x_class <> class").select(
-            F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-        edges = written(verified(pairs, sets), "edges")
-        if not edges.isEmpty():
-            known = classes.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-            classes = written(components(edges.unionAll(known)), "classes")
-        hubs *= MORE_HUBS
+        open_ = np.flatnonzero(~asked & (classes != np.bincount(classes).argmax()))
+        if not len(open_):
+            return links
+        x = open_[0]
+        own = places[starts[x]: starts[x] + sizes[x]]
+        there[own] = True
+        common = np.add.reduceat(there[places], starts, dtype=np.int64)
+        there[own] = False
+        asked[x] = True
+        similar = np.flatnonzero((common >= SIMILARITY * (sizes + sizes[x] - common)) & (classes != classes[x]))
+        joined, first = np.unique(classes[similar], return_index=True)
+        links += [(int(nodes[x]), int(nodes[y])) for y in similar[first]]
+        classes[np.isin(classes, joined)] = classes[x]
+
+
+def verified_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b``: links between similar texts; ``groups`` has ``hub`` and ``node``."""
+    sizes = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != block) | (F.col("blocks") == 1))
+    dealt = groups.join(sizes, "hub").select("hub", "node", block.alias("block"), F.explode(others).alias("other"))
+
+    def link(table: pa.Table) -> pa.Table:
+        packed = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+        found = links_within(table["node"].to_numpy(), packed)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return dealt.hint("merge").join(sets, "node").select(
+        "hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "shingles"
+    ).groupBy("hub", "low", "high").applyInArrow(link, "a long, b long").where("a <> b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -164,7 +188,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     document's class, and the smallest with exactly its text. A document without
     duplicates is a class of its own. Texts without words, and missing ones as
     empty, group with equal texts only. Rows that repeat are returned each; a row
-    without ``doc_id`` gets the class of its text. Other columns are ignored; an
+    without ``doc_id`` gets the class of its text; different texts under one
+    ``doc_id`` count as one document. Other columns are ignored; an
     empty table gives no rows.
     """
     sketches = written(sketched(docs), "sketches")
@@ -172,10 +197,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("text_id"), F.first("bands").alias("bands")), "texts")
     banded = texts.where("text_id is not null").select(F.explode("bands").alias("bucket"), F.col("text_id").alias("node"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = written(banded.join(shared, "bucket"), "members")
-    wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = written(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")).dropDuplicates(["node"]), "shingles")
-    classes = linked_texts(members, sets)
+    groups = written(banded.join(shared, "bucket").select("hub", "node").distinct(), "groups")
+    classes = components(written(verified_links(groups, shingle_sets(docs, groups)), "links"))
     named = texts.select("digest", "text_id").join(
         classes.select(F.col("node").alias("text_id"), "component"), "text_id", "left")
     return sketches.select("doc_id", "digest").join(named, "digest").select(
