@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from itertools import repeat
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -52,29 +53,41 @@ class PieceLattice:
         self.first = {n: float(p) for n, p, s in zip(names, at_start, starts) if s}
         self.rest = {n: float(p) for n, p, s in zip(names, within, starts) if not s and not n.startswith("<")}
         self.bytes = [float(within[pieces.piece_to_id(f"<0x{b:02X}>")]) for b in range(256)]
-        self.longest = max(map(len, names))
+        self.longest = max(map(len, [*self.first, *self.rest]))
+        self.text, self.total = "", [-math.inf]
 
     def __reduce__(self):
         return PieceLattice, self.state
 
     def log_probability(self, word: str) -> float:
-        """Of the word, over all its segmentations, as a natural logarithm."""
-        text = "▁" + word
-        n, longest, rest = len(text), self.longest, self.rest
-        total = [-math.inf] * (n + 1)
-        for end in range(1, min(n, longest) + 1):
-            total[end] = self.first.get(text[:end], -math.inf)
-        for end in range(2, n + 1):
-            arcs = [total[end]] if total[end] > -math.inf else []
+        """Of the word, over all its segmentations, as a natural logarithm.
+
+        What holds for the letters that the word shares with the start of the one
+        before it is taken over, so sorted words need less work.
+        """
+        text, rest, longest = "▁" + word, self.rest, self.longest
+        known = 0
+        for here, there in zip(text, self.text):
+            if here != there:
+                break
+            known += 1
+        total = self.total[: known + 1]
+        for end in range(known + 1, len(text) + 1):
+            whole = self.first.get(text[:end]) if end <= longest else None
+            arcs = [] if whole is None else [whole]
             for begin in range(max(1, end - longest), end):
                 arc = rest.get(text[begin:end])
                 if arc is not None:
                     arcs.append(total[begin] + arc)
-            if text[end - 1] not in rest:  # a character without a piece is spelled in bytes
-                arcs.append(total[end - 1] + sum(self.bytes[b] for b in text[end - 1].encode()))
-            most = max(arcs)
-            total[end] = most + math.log(sum([math.exp(a - most) for a in arcs])) if len(arcs) > 1 else most
-        return total[n] + self.stop
+            if end > 1 and text[end - 1] not in rest:  # a character without a piece is spelled in bytes
+                arcs.append(total[end - 1] + sum([self.bytes[b] for b in text[end - 1].encode()]))
+            if len(arcs) == 1:
+                total.append(arcs[0])
+            else:
+                most = max(arcs)
+                total.append(most + log(sum([exp(a - most) for a in arcs])))
+        self.text, self.total = text, total
+        return total[-1] + self.stop
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -94,8 +107,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
             for text, held in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = (text.as_py() or b"").lower().split()
                 if held:
-                    for word in set(words).difference(counts):
-                        counts[word] = 0
+                    for word in words:
+                        counts.setdefault(word, 0)
                 else:
                     counts.update(words)
                 if len(counts) > COUNTED:
@@ -144,7 +157,7 @@ def scored_words(words: DataFrame, lattice: PieceLattice, tokens: int, novel: fl
             total = np.where(n > 0, np.logaddexp(new, seen), new) / LN10
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(total)], names=["word", "n", "score"])
 
-    return words.select("word", "n").mapInArrow(score, "word binary, n long, score double")
+    return words.select("word", "n").sortWithinPartitions("word").mapInArrow(score, "word binary, n long, score double")
 
 
 def score_documents(docs: DataFrame, pieces_path: str) -> DataFrame:
