@@ -7,19 +7,22 @@ words that name it; the forms below turn each name into several rules.
 
 from __future__ import annotations
 
-#: Label, a word that any mention contains, and the pattern of the name. Longer names stand
+#: Label, a word (or its beginning) that every alternative of the pattern contains, and the pattern of the name. Longer names stand
 #: before shorter ones that they contain.
 LICENSES = [
     ("apache-2.0", "apache", r"apache (?:software )?(?:license )?(?:version |v )?(?:2 0|2|v2)(?: license)?"),
     ("apache-1.1", "apache", r"apache (?:software )?(?:license )?(?:version |v )?1 1"),
     ("apache", "apache", r"apache (?:software )?license"),
     ("mit-0", "mit", r"mit no attribution(?: license)?"),
-    ("mit", "mit", r"(?:mit|expat|mit x11|x11) license"),
+    ("mit", "mit", r"mit license"),
+    ("mit", "expat", r"expat license"),
+    ("mit", "x11", r"(?:mit )?x11 license"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public license (?:version |v )?(?:3|v3)(?: 0)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public license"),
     ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public license (?:version |v )?(?:3|v3)(?: 0)?"),
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license (?:version |v )?(?:2 1|v2 1)"),
-    ("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public license"),
+    ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
+    ("lgpl", "library", r"(?:gnu )?library general public license"),
     ("gpl-3.0", "general", r"(?:gnu )?general public license (?:version |v )?(?:3|v3)(?: 0)?"),
     ("gpl-2.0", "general", r"(?:gnu )?general public license (?:version |v )?(?:2|v2)(?: 0)?"),
     ("gpl", "general", r"(?:gnu )?general public license"),
@@ -64,16 +67,18 @@ LICENSES = [
     ("ms-rl", "microsoft", r"microsoft reciprocal license"),
     ("vim", "vim", r"vim license"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by-nc-nd", "nc", r"(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv\w*)(?: [1-4] \d)?"),
-    ("cc-by-nc-sa", "nc", r"(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:sa|share ?alike)(?: [1-4] \d)?"),
-    ("cc-by-nc", "cc", r"cc by nc(?: [1-4] \d)?"),
-    ("cc-by-nc", "commons", r"creative commons attribution non ?commercial(?: [1-4] \d)?"),
-    ("cc-by-nd", "cc", r"cc by nd(?: [1-4] \d)?"),
-    ("cc-by-nd", "commons", r"creative commons attribution no ?deriv\w*(?: [1-4] \d)?"),
-    ("cc-by-sa", "cc", r"cc by sa(?: [1-4] \d)?"),
-    ("cc-by-sa", "commons", r"creative commons attribution share ?alike(?: [1-4] \d)?"),
-    ("cc-by", "cc", r"cc by(?: [1-4] \d)?"),
-    ("cc-by", "commons", r"creative commons attribution(?: [1-4] \d)?"),
+    ("cc-by-nc-nd", "cc", r"cc (?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv\w*)(?: [1-4] \d)?"),
+    ("cc-by-nc-nd", "commons", r"creative commons (?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv\w*)(?: [1-4] \d)?"),
+    ("cc-by-nc-sa", "cc", r"cc (?:by|attribution) (?:nc|non ?commercial) (?:sa|share ?alike)(?: [1-4] \d)?"),
+    ("cc-by-nc-sa", "commons", r"creative commons (?:by|attribution) (?:nc|non ?commercial) (?:sa|share ?alike)(?: [1-4] \d)?"),
+    ("cc-by-nc", "cc", r"cc (?:by|attribution) (?:nc|non ?commercial)(?: [1-4] \d)?"),
+    ("cc-by-nc", "commons", r"creative commons (?:by|attribution) (?:nc|non ?commercial)(?: [1-4] \d)?"),
+    ("cc-by-nd", "cc", r"cc (?:by|attribution) (?:nd|no ?deriv\w*)(?: [1-4] \d)?"),
+    ("cc-by-nd", "commons", r"creative commons (?:by|attribution) (?:nd|no ?deriv\w*)(?: [1-4] \d)?"),
+    ("cc-by-sa", "cc", r"cc (?:by|attribution) (?:sa|share ?alike)(?: [1-4] \d)?"),
+    ("cc-by-sa", "commons", r"creative commons (?:by|attribution) (?:sa|share ?alike)(?: [1-4] \d)?"),
+    ("cc-by", "cc", r"cc (?:by|attribution)(?: [1-4] \d)?"),
+    ("cc-by", "commons", r"creative commons (?:by|attribution)(?: [1-4] \d)?"),
     ("public-domain", "domain", r"(?:in|into|to) the public domain"),
     ("proprietary", "proprietary", r"proprietary and confidential"),
     ("all-rights-reserved", "reserved", r"all rights reserved"),

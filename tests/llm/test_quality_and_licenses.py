@@ -87,12 +87,50 @@ def test_detections_within_better_ones_are_suppressed(spark):
     assert (hit.label, hit.priority, hit.start) == ("gpl-3.0", 1, 1)
 
 
+def spelled_out(pattern):
+    """A sample text for every alternative of a pattern, with and without its optional parts."""
+
+    def read(i):
+        done, texts = [], [""]
+        while i < len(pattern) and pattern[i] != ")":
+            if pattern[i] == "|":
+                done, texts, i = done + texts, [""], i + 1
+                continue
+            if pattern.startswith("(?:", i):
+                part, i = read(i + 3)
+            elif pattern[i] == "[":
+                part, i = [pattern[i + 1], pattern[pattern.index("]", i) - 1]], pattern.index("]", i)
+            elif pattern[i] == "\\":
+                part, i = ["0" if pattern[i + 1] == "d" else "s"], i + 1
+            else:
+                part = [pattern[i]]
+            i += 1
+            if pattern[i:i + 1] in ("?", "*"):
+                part, i = [*part, ""], i + 1
+            texts = [a + b for a in texts for b in part]
+        return done + texts, i
+
+    return read(0)[0]
+
+
+def assert_labelled(spark, samples):
+    """Every text gets its label; ``samples`` holds pairs of label and text."""
+    docs = spark.createDataFrame([(f"{label}: {text}", text) for label, text in samples], "doc_id string, text string")
+    rows = license_scan.scan_licenses(docs).collect()
+    assert len(rows) == len(samples)
+    assert [r.doc_id for r in rows if r.doc_id.split(": ")[0] not in r.labels.split(",")] == []
+
+
 @pytest.mark.parametrize("label,keyword,name", license_rules.LICENSES)
 def test_every_license_name_passes_the_gate(label, keyword, name):
     """Each alternative of a name holds its keyword and one of the gate words."""
-    for choice in re.sub(r"\(\?:[^()]*\)\?", "", name).split("|") if "(" not in re.sub(r"\(\?:[^()]*\)\?", "", name) else [name]:
-        assert keyword in choice
-        assert any(re.search(rf"\b{gate}\b", choice.replace("licen[cs]e", "license")) for gate in license_rules.GATES), choice
+    for choice in spelled_out(name):
+        assert f" {keyword}" in f" {choice}"
+        assert set(choice.split()) & set(license_rules.GATES), choice
+
+
+def test_every_alternative_of_a_name_is_labelled(spark):
+    assert_labelled(spark, [(label, text) for label, _, name in license_rules.LICENSES for text in spelled_out(name)])
 
 
 def test_plans_hold_no_python(spark, sf001):
