@@ -8,13 +8,19 @@ within a full grant.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nimbus.llm.license_rules import GATES, rules
+from nimbus.llm.license_rules import GATE_PHRASES, GATES, MIT_MARK, MIT_STATED, rules
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Type of the table of rules, in groups that share words.
+RULES = ("array<struct<words: string, rules: array<struct<number: int, priority: int, label: string, "
+         "keyword: string, pattern: string, confidence: double>>>>")
+
 #: Phrases that always count, with their labels.
 PHRASES = [(("mit", "license"), "mit"), (("apache", "license"), "apache"),
            (("general", "public", "license"), "gpl")]
@@ -66,20 +72,28 @@ def license_spans(docs: DataFrame) -> DataFrame:
     ``places`` of the fixed phrases, and ``hit`` with start and end in the text's
     words joined by spaces, priority, rule, label and confidence.
     """
-    table = F.array(*[F.struct(F.lit(n).alias("number"), F.lit(p).alias("priority"), F.lit(label).alias("label"),
-                               F.lit(k).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(c).alias("confidence"))
-                      for n, p, label, k, pattern, c in rules()])
+    groups: dict[str, list[tuple]] = {}
+    for number, priority, label, group, *rest in rules():
+        groups.setdefault(group, []).append((number, priority, label, *rest))
+    names = ("number", "priority", "label", "keyword", "pattern", "confidence")
+    # One literal: the optimizer reads it once, before any row.
+    table = F.from_json(F.lit(json.dumps([{"words": group, "rules": [dict(zip(names, rule)) for rule in of]}
+                                          for group, of in groups.items()])), RULES)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
                         F.lower(F.coalesce("text", F.lit(""))).alias("text"))
-    split = texts.select("row", "doc_id", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    split = texts.select("row", "doc_id", "text", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
     worth_it = F.arrays_overlap("words", F.array(*map(F.lit, GATES)))
+    for phrase in GATE_PHRASES:
+        worth_it = worth_it | F.contains("text", F.lit(phrase))
     gated = split.select(
         "row", "doc_id", F.size("words").cast("long").alias("n_words"),
         F.when(worth_it, phrase_places(F.col("words"))).alias("places"),
-        F.when(worth_it, F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))).alias("text"))
+        F.when(worth_it, F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "),
+                                 F.when(F.col("text").rlike(MIT_STATED), MIT_MARK).otherwise(""))).alias("text"))
     text = F.col("text")
+    near = F.flatten(F.transform(F.filter(table, lambda group: F.contains(text, group["words"])), lambda group: group["rules"]))
     hits = F.when(text.isNotNull(), F.flatten(F.transform(
-        F.filter(table, lambda rule: F.contains(text, rule["keyword"])), lambda rule: matches(text, rule))))
+        F.filter(near, lambda rule: F.contains(text, rule["keyword"])), lambda rule: matches(text, rule))))
     each = gated.withColumn("hits", hits).drop("text").select("row", "doc_id", "n_words", "places",
                                                               F.explode_outer("hits").alias("hit"))
     earlier = Window.partitionBy("row").orderBy(

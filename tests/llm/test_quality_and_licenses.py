@@ -133,6 +133,33 @@ def test_every_alternative_of_a_name_is_labelled(spark):
     assert_labelled(spark, [(label, text) for label, _, name in license_rules.LICENSES for text in spelled_out(name)])
 
 
+#: Made-up mentions of licenses.
+MENTIONS = [
+    ("mit", "SPDX-License-Identifier: MIT"), ("mit", "License: MIT"), ("mit", "## License\n\nMIT"),
+    ("mit", "Released under MIT."), ("mit", "SPDX-License-Identifier: (Apache-2.0 OR MIT)"),
+    ("zlib", "SPDX-License-Identifier: MIT OR Zlib"), ("gpl-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("epl-2.0", "License: EPL-2.0"), ("isc", "ISC licensed"), ("bsd", "License: BSD"),
+    ("gpl-3.0", "GPLv3"), ("gpl-2.0", "GPL v2"), ("lgpl", "LGPL"), ("lgpl-2.1", "LGPLv2.1"), ("agpl-3.0", "AGPL-3.0"),
+    ("gpl-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License, or (at your option) any later version"),
+    ("mit", "Permission is hereby granted, free of charge"),
+    ("bsd", "Redistribution and use in source and binary forms"),
+]
+
+
+def test_identifiers_abbreviations_and_license_texts_are_labelled(spark):
+    identifiers = [(re.sub("-(only|or-later)$", "", i.lower()), f"SPDX-License-Identifier: {i}")
+                   for i in license_rules.IDENTIFIERS]
+    sentences = [(label, text) for label, _, sentence in license_rules.SENTENCES for text in spelled_out(sentence)]
+    assert_labelled(spark, MENTIONS + identifiers + sentences)
+
+
+def test_german_with_is_no_license(spark):
+    docs = spark.createDataFrame([("Eine License mit Ausnahmen",), ("Die Licence, mit der es geht",)], "text string")
+    rows = license_scan.scan_licenses(docs.withColumn("doc_id", F.lit(1))).collect()
+    assert [r.labels for r in rows] == ["", ""]
+
+
 def test_plans_hold_no_python(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for df in (quality_rules.judge_documents(docs), license_scan.scan_licenses(docs)):
