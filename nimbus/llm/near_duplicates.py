@@ -8,7 +8,10 @@ in a register with the probability Jaccard similarity of their weighted sets. A
 shingle is dropped once it arrives later than everything a register still
 waits for, so most are looked at once or twice.
 
-Texts whose signatures agree in a whole band share a bucket. Everything that
+Texts whose signatures agree in a whole band share a bucket. Links count each
+shingle once, so a text that repeats shingles also has a signature with equal
+weights: a passage repeated many times does not hide what else two texts share.
+Everything that
 shares a bucket with the same smallest text forms a group, and links within a
 group are verified on the shingles themselves. A text is compared with the whole
 group at once, and only until the rest of the group is known to be one class, so
@@ -79,18 +82,28 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id``, a digest of the text, and its band keys (none for a text without words)."""
+    """``doc_id``, a digest of the text, and its band keys (none for a text without words).
+
+    A text that repeats shingles has the keys of two signatures.
+    """
 
     def sketch(batches):
         for batch in batches:
             for at, texts in portions(batch.column(1)):
                 shingles, counts, owners = weighted_shingles(texts)
                 keys = band_keys(signatures(shingles, 1 + np.log(counts), owners, len(texts), BANDS * ROWS))
+                repeating = np.unique(owners[counts > 1])
+                again = np.isin(owners, repeating)
+                plain = band_keys(signatures(shingles[again], np.ones(again.sum()), np.searchsorted(repeating, owners[again]),
+                                             len(repeating), BANDS * ROWS))
+                of = np.concatenate([np.arange(len(texts)), repeating])
+                keys = np.concatenate([keys, plain])[np.argsort(of, kind="stable")]
+                ends = np.cumsum(np.bincount(of, minlength=len(texts))) * BANDS
                 has_words = np.bincount(owners, minlength=len(texts)) > 0
                 digests = [hashlib.md5(t.as_buffer(), usedforsecurity=False).digest() for t in texts]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)), pa.array(digests, pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS),
+                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
                                               pa.array(keys.ravel()), mask=pa.array(~has_words))],
                     names=["doc_id", "digest", "bands"])
 
@@ -195,7 +208,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = written(sketched(docs), "sketches")
     texts = written(sketches.groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.first("bands").alias("bands")), "texts")
-    banded = texts.where("text_id is not null").select(F.explode("bands").alias("bucket"), F.col("text_id").alias("node"))
+    banded = texts.where("text_id is not null").select(F.explode(F.array_distinct("bands")).alias("bucket"), F.col("text_id").alias("node"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     groups = written(banded.join(shared, "bucket").select("hub", "node").distinct(), "groups")
     classes = components(written(verified_links(groups, shingle_sets(docs, groups)), "links"))

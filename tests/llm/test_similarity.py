@@ -77,6 +77,17 @@ def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
     test_classes_equal_brute_force(spark)
 
 
+def test_a_passage_repeated_often_hides_no_link(spark):
+    """Made-up pairs: a text, and its copy with one more line that stands there 300 times."""
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(0, 60, 2):
+        words = [f"w{n}" for n in rng.integers(0, 10 ** 6, 225)]
+        rows += [(i, " ".join(words[:200])), (i + 1, " ".join(words[:200] + words[200:] * 300))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(60)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (None, "alone here")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
