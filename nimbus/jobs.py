@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.plans import analytics, climate, csv_audit, forecast, publish, quality
+from nimbus.plans import analytics, climate, csv_audit, csv_loads, forecast, publish, quality
 from nimbus.plans import observations as obs_plans
 from nimbus.plans import pipeline
 from nimbus.plans import reports
 from nimbus.plans import runlog as runlog_plans
-from nimbus.plans import star
+from nimbus.plans import spatial, star
 from nimbus.plans import summary as summary_plans
+from nimbus.sources.csv_files import read_csv_lines
 from nimbus.sources.tables import SourceTables
 from nimbus.sources.warehouse import EXPORTS, PRESENTATION, STAGING, WAREHOUSE, Warehouse
 from nimbus.streaming import rainfall_stream, runlog_stream, summary_stream
@@ -74,8 +76,12 @@ def transform_to_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def aggregate_presentation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star schema from the given tables, then publish the daily summary."""
-    wh = Warehouse(spark, source=source_dir)
-    t = _tables(spark, source_dir)
+    return _publish(Warehouse(spark, source=source_dir), source_dir)
+
+
+def _publish(wh: Warehouse, source_dir: str) -> DataFrame:
+    t = _tables(wh.spark, source_dir)
+    wh.loaded_to = publish.newest_load(t.weather_obs())
     pipeline.transform_observations(wh, t.weather_obs(), t.weather_locations())
     return pipeline.aggregate_presentation(wh)
 
@@ -86,6 +92,12 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.full_refresh(Warehouse(spark), t.obs_csv_lines(), t.weather_locations())
 
 
+def corrected_csv_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered CSV files to the published summary, with only the newest version of each report."""
+    t = _tables(spark, source_dir)
+    return pipeline.corrected_refresh(Warehouse(spark), t.report_csv_lines(), t.weather_locations())
+
+
 def interrupted_refresh_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Close runs a stopped refresh left open and redo the refresh; return the run log."""
     t = _tables(spark, source_dir)
@@ -176,13 +188,18 @@ def _published(spark: SparkSession, source_dir: str) -> Warehouse:
     wh = Warehouse(spark, source=source_dir)
     layers = [(WAREHOUSE, "fact_weather"), (WAREHOUSE, "dim_date"), (WAREHOUSE, "dim_weather_condition"),
               (WAREHOUSE, "dim_location"), (PRESENTATION, pipeline.SUMMARY_TABLE)]
-    if any(wh.source_of(*table) != source_dir for table in layers):
-        t = _tables(spark, source_dir)
-        pipeline.transform_observations(wh, t.weather_obs(), t.weather_locations())
-        pipeline.aggregate_presentation(wh)
+    if any(wh.pin(*table)["source"] != source_dir for table in layers):
+        _publish(wh, source_dir)
     return wh
 
 
+def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account for every delivered report in the stored fact table and summary, by date."""
+    wh = _published(spark, source_dir)
+    return quality.layer_reconciliation(_tables(spark, source_dir).weather_obs(), wh.read(WAREHOUSE, "fact_weather"),
+                                        wh.read(PRESENTATION, pipeline.SUMMARY_TABLE))
+
+
 def layer_sql_query(spark: SparkSession, source_dir: str, query: str = YEARLY_CLIMATE_SQL) -> DataFrame:
     """Run a SQL query over the warehouse layers of the given tables."""
     staged = {f"{STAGING}.{pipeline.STAGING_TABLE}": _tables(spark, source_dir).weather_obs()}
@@ -197,6 +214,13 @@ def named_summary_report(spark: SparkSession, source_dir: str, keys: list[int] |
                                  wh.read(WAREHOUSE, "dim_location"), keys, first, last)
 
 
+def summary_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delivery files behind every row of the daily summary."""
+    t = _tables(spark, source_dir)
+    return summary_plans.summary_lineage(obs_plans.conformed_observations(
+        t.weather_obs(), t.weather_locations(), keep=("source_file",)))
+
+
 # --- the run log -------------------------------------------------------------------
 
 def run_log_current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -380,12 +404,23 @@ def rain_tomorrow_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     scored, metrics = forecast.rain_tomorrow_classifier(
         conformed_observations(spark, source_dir), wh.path(MODELS, "rain_tomorrow_classifier"))
-    report = spark.createDataFrame([(float(metrics["auc"]), float(metrics["accuracy"]))],
+    report = spark.createDataFrame([(metrics["auc"], metrics["accuracy"])],
                                    "test_auc double, test_accuracy double")
     wh.replace(report, MODELS, "rain_tomorrow_classifier_metrics")
     return scored
 
 
+def week_ahead_temperature_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train, save the model, record its mean absolute error, return the forecasts of the test year."""
+    wh = Warehouse(spark)
+    forecasts, error = forecast.week_ahead_temperature_forecast(
+        location_daily_means(spark, source_dir), _tables(spark, source_dir).weather_locations(),
+        wh.path(MODELS, "week_ahead_temperature_forecast"))
+    wh.replace(spark.createDataFrame([(error,)], "mean_absolute_error double"), MODELS,
+               "week_ahead_temperature_forecast_metrics")
+    return forecasts
+
+
 def analog_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each day at a location, its five most similar earlier days."""
     return forecast.analog_days(location_daily_means(spark, source_dir))
@@ -401,6 +436,20 @@ def location_rain_correlation(spark: SparkSession, source_dir: str) -> DataFrame
     return forecast.location_rain_correlation(location_daily_means(spark, source_dir))
 
 
+# --- estimates from nearby locations --------------------------------------------------------
+
+def complete_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-free daily series per location, missing values estimated from nearby locations."""
+    return spatial.complete_daily_series(location_daily_means(spark, source_dir),
+                                         _tables(spark, source_dir).weather_locations())
+
+
+def monthly_rainfall_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly maps of mean daily rainfall on a half-degree grid."""
+    return spatial.monthly_rainfall_grid(location_daily_means(spark, source_dir),
+                                         _tables(spark, source_dir).weather_locations())
+
+
 # --- data quality ---------------------------------------------------------------------
 
 def exact_duplicate_reports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -489,13 +538,29 @@ def csv_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_audit.csv_type_inference(_tables(spark, source_dir).obs_csv_lines())
 
 
+def csv_files_to_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the CSV files in a folder into the staging table (replaced whole)."""
+    return pipeline.extract(Warehouse(spark), lambda: read_csv_lines(spark, folder))
+
+
+def incremental_csv_refresh(spark: SparkSession, folder: str, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load the CSV files in a folder that no earlier run loaded; return the published summary.
+
+    ``root`` names the warehouse; the default is the session's.
+    """
+    return csv_loads.load_new_files(Warehouse(spark, root), folder, _tables(spark, source_dir).weather_locations())
+
+
 # --- maintaining and exporting the published summary ------------------------------------
 
 def incremental_summary_merge(spark: SparkSession, source_dir: str,
                               cutoff: str = DEFAULT_LOAD_CUTOFF) -> DataFrame:
-    """Publish the summary of rows loaded before ``cutoff``, then merge the later rows."""
+    """Merge newly loaded rows into the published summary.
+
+    Without a summary of these tables, that of the rows loaded before ``cutoff`` is made first.
+    """
     t = _tables(spark, source_dir)
-    return publish.incremental_merge(Warehouse(spark), t.weather_obs(), t.weather_locations(),
+    return publish.incremental_merge(Warehouse(spark, source=source_dir), t.weather_obs(), t.weather_locations(),
                                      dt.datetime.fromisoformat(cutoff))
 
 
@@ -503,14 +568,34 @@ def summary_backfill_range(spark: SparkSession, source_dir: str,
                            first: str = DEFAULT_BACKFILL_FIRST,
                            last: str = DEFAULT_BACKFILL_LAST) -> DataFrame:
     """Recompute and replace one date range of the published summary."""
-    wh = Warehouse(spark)
     t = _tables(spark, source_dir)
-    if not wh.exists(PRESENTATION, pipeline.SUMMARY_TABLE):
-        publish.publish_summary(wh, daily_summary(spark, source_dir))
-    return publish.backfill_range(wh, t.weather_obs(), t.weather_locations(),
+    return publish.backfill_range(Warehouse(spark, source=source_dir), t.weather_obs(), t.weather_locations(),
                                   dt.date.fromisoformat(first), dt.date.fromisoformat(last))
 
 
+def delivery_withdrawal(spark: SparkSession, source_dir: str, folder: str = "landing/corrections/") -> DataFrame:
+    """Take the reports of one delivery folder back out of the published summary."""
+    t = _tables(spark, source_dir)
+    return publish.withdraw_delivery(Warehouse(spark, source=source_dir), t.weather_obs(), t.weather_locations(), folder)
+
+
+def parallel_feed_merge(spark: SparkSession, source_dir: str,
+                        feeds: tuple[str, ...] = ("landing/backfill/", "landing/corrections/")) -> DataFrame:
+    """Load the reports of each folder in ``feeds``, and all others, into a new summary at the same time."""
+    t = _tables(spark, source_dir)
+    rest, by_feed = F.lit(True), {}
+    for folder in feeds:
+        by_feed[folder.strip("/").replace("/", "-")] = t.weather_obs().where(F.col("source_file").startswith(folder))
+        rest = rest & ~F.col("source_file").startswith(folder)
+    by_feed["others"] = t.weather_obs().where(rest)
+    return publish.load_feeds(_new_warehouse(spark, "feeds"), by_feed, t.weather_locations())
+
+
+def _new_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    """An empty warehouse below the session's own."""
+    return Warehouse(spark, f"{Warehouse(spark).root}/{name}/{uuid.uuid4().hex}")
+
+
 def summary_folder_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the daily summary as a folder partitioned by year and month."""
     return publish.export_folder(Warehouse(spark), daily_summary(spark, source_dir))

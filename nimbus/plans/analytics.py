@@ -9,13 +9,11 @@ values, not by its rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions import conform as C
-from nimbus.functions.geo import EARTH_RADIUS_KM, haversine_km
+from nimbus.operators.near_points import near_points
 from nimbus.plans.summary import SUMMARY_KEY
 
 # Gust speed bands in km/h, lower bound inclusive.
@@ -213,48 +211,10 @@ def summary_load_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def neighbouring_locations(locations: DataFrame, max_km: float = 150.0) -> DataFrame:
-    """Pairs of locations within ``max_km`` of each other (great-circle distance).
-
-    Candidates come from a spatial hash join: latitude bands at least
-    ``max_km`` tall, and within each band longitude cells at least as wide as
-    ``max_km`` can span at the band's most poleward latitude. Each location
-    visits the 3 x 3 cells around it; any pair within ``max_km`` shares a cell,
-    and the exact distance then filters the candidates. Only nearby pairs are
-    ever formed.
-    """
-    ang = max_km / EARTH_RADIUS_KM
-    band_deg = math.degrees(ang) * 1.0001
-
-    def cells_in_band(band):
-        """Longitude cells around the globe for ``band`` (points of the bands
-        next to it included)."""
-        edge = F.greatest(F.abs((band - 1) * band_deg), F.abs((band + 2) * band_deg))
-        cos_edge = F.cos(F.radians(F.least(F.lit(90.0), edge)))
-        ratio = F.lit(math.sin(ang / 2)) / cos_edge
-        width = F.degrees(2 * F.asin(F.least(F.lit(1.0), ratio))) * 1.0001
-        return F.when((cos_edge <= 0) | (ratio >= 1), F.lit(1)).otherwise(
-            F.greatest(F.lit(1), F.floor(F.lit(360.0) / width).cast("int")))
-
-    def cell(lon, n):
-        return F.pmod(F.floor((lon + 180.0) / (F.lit(360.0) / n)).cast("int"), n)
-
-    pts = locations.select("location_key", "latitude", "longitude",
-                           F.floor(F.col("latitude") / band_deg).cast("int").alias("band"))
-    right = pts.select(F.col("location_key").alias("location_b"), F.col("latitude").alias("lat_b"),
-                       F.col("longitude").alias("lon_b"), "band",
-                       cell(F.col("longitude"), cells_in_band(F.col("band"))).alias("cell"))
-    visits = pts.select("location_key", "latitude", "longitude",
-                        F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
-    n = cells_in_band(F.col("band"))
-    home = cell(F.col("longitude"), n)
-    left = visits.select(
-        F.col("location_key").alias("location_a"), F.col("latitude").alias("lat_a"),
-        F.col("longitude").alias("lon_a"), "band",
-        F.explode(F.array_distinct(F.array(F.pmod(home - 1, n), home, F.pmod(home + 1, n)))).alias("cell"))
-    cand = left.join(right, ["band", "cell"], "inner").where(F.col("location_a") < F.col("location_b"))
-    dist = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
-    return (cand.select("location_a", "location_b", dist.alias("distance_km"))
-                .where(F.col("distance_km") <= max_km))
+    """Pairs of locations within ``max_km`` of each other (great-circle distance)."""
+    near = near_points(locations, locations, "location_key", max_km)
+    return near.where(F.col("a") < F.col("b")).select(
+        F.col("a").alias("location_a"), F.col("b").alias("location_b"), "distance_km")
 
 
 # --- the same queries in DuckDB SQL over ``conformed``, for tests ---------------------------

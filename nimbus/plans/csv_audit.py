@@ -60,7 +60,7 @@ def csv_file_duplicates(lines: DataFrame) -> DataFrame:
     sensitive through the line number and aggregate partially, so no file is
     ever assembled in one row. Files with equal fingerprints form a group.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     data = F.col("line_no") > 1
     h1 = F.xxhash64(F.col("line_no"), text)
     h2 = F.xxhash64(text, F.col("line_no"), F.lit("second"))

@@ -64,9 +64,9 @@ def attach_location_key(obs: DataFrame, locations: DataFrame, spellings_from: Da
     return obs.join(mapping, "location", "left")
 
 
-def conform_rows(rows: DataFrame) -> DataFrame:
+def conform_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type and clean rows that already carry ``location_key``; drop rows without a
-    usable date. No version rule is applied here."""
+    usable date. Columns in ``keep`` are taken along. No version rule is applied here."""
     obs_date = C.parse_obs_date(F.col("obs_date"))
     out = rows.select(
         "obs_id", "station_id", "location_key",
@@ -83,15 +83,15 @@ def conform_rows(rows: DataFrame) -> DataFrame:
                                                       "cloud9am", "cloud3pm", "temp9am", "temp3pm")],
         C.rain_label("rain_today").alias("rain_today"),
         C.rain_label("rain_tomorrow").alias("rain_tomorrow"),
-        "ingested_at",
+        "ingested_at", *keep,
     ).where(F.col("obs_date").isNotNull())
-    return out.withColumn("date_key", C.date_key("obs_date")).select(*CONFORMED_COLUMNS)
+    return out.withColumn("date_key", C.date_key("obs_date")).select(*CONFORMED_COLUMNS, *keep)
 
 
-def conformed_observations(obs: DataFrame, locations: DataFrame) -> DataFrame:
+def conformed_observations(obs: DataFrame, locations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Current, typed and conformed version of every usable observation report."""
     current = latest_versions(obs, "obs_id", "ingested_at")
-    return conform_rows(attach_location_key(current, locations, spellings_from=obs))
+    return conform_rows(attach_location_key(current, locations, spellings_from=obs), keep)
 
 
 def location_name_resolution(obs: DataFrame, locations: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ re-raises, so a refresh stops there and later stages do not start; the
 published summary is then left as it was.
 
 * ``extract``: delivered CSV text -> ``staging_layer.weather_raw`` (replaced whole,
-  also with zero rows); rejected files are written to ``staging_layer.rejected_files``.
+  also with zero rows); ``staging_layer.delivered_files`` lists the files with their
+  headers, ``staging_layer.rejected_files`` those that were rejected.
 * ``transform``: staged observations -> ``warehouse_layer`` fact and dimensions.
 * ``aggregate_presentation``: star schema -> ``presentation_layer.weather_summary_daily``,
   published only when the new summary has rows.
@@ -14,12 +15,11 @@ published summary is then left as it was.
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nimbus.functions.timestamps import ntz_literal
 from nimbus.plans import star
 from nimbus.plans.observations import attach_location_key, conform_rows, conformed_observations
 from nimbus.plans.summary import SUMMARY_COLUMNS, star_summary
@@ -27,10 +27,8 @@ from nimbus.sources import csv_lines
 from nimbus.sources.runlog import RunLog
 from nimbus.sources.warehouse import LOG, PRESENTATION, STAGING, WAREHOUSE, Warehouse
 
-# A stage run open for longer has been stopped; no stage takes that long.
-STOPPED_AFTER = dt.timedelta(hours=6)
-
 STAGING_TABLE = "weather_raw"
+FILES_TABLE = "delivered_files"
 REJECTED_TABLE = "rejected_files"
 SUMMARY_TABLE = "weather_summary_daily"
 RUN_LOG_TABLE = "etl_log_writes"
@@ -54,22 +52,24 @@ def read_published_summary(wh: Warehouse) -> DataFrame:
     return wh.read(PRESENTATION, SUMMARY_TABLE).select(*SUMMARY_COLUMNS)
 
 
-def extract(wh: Warehouse, lines: DataFrame, log: RunLog | None = None) -> DataFrame:
+def extract(wh: Warehouse, lines: DataFrame | Callable[[], DataFrame], log: RunLog | None = None,
+            columns: dict[str, str] = csv_lines.HEADER_COLUMNS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse the delivered CSV text, replace the staging table, report rejected files.
 
-    Returns the staging table as written.
+    ``lines`` may be a function that reads them: it is called within the stage, so
+    that its failure is logged. ``columns`` and ``keep`` are those of
+    :func:`nimbus.sources.csv_lines.staged_rows`. Returns the staging table as written.
     """
     log = log or run_log(wh)
     with log.stage("extract", "staging table replaced") as run:
-        prepared = csv_lines.prepared_lines(lines)
-        facts = csv_lines.file_facts(prepared)
-        rejected = facts.where(F.col("rejected")).select(
-            "file_name", F.lit("a line has more fields than the header").alias("reason"),
-            "header_fields", "max_data_fields")
-        wh.replace(rejected, STAGING, REJECTED_TABLE)
-        if facts.where(~F.col("rejected")).isEmpty():
+        lines = lines() if callable(lines) else lines
+        wh.replace(csv_lines.file_facts(csv_lines.prepared_lines(lines)), STAGING, FILES_TABLE)
+        files = wh.read(STAGING, FILES_TABLE)
+        wh.replace(files.where("rejected").select("file_name", F.lit(csv_lines.REJECTED_FOR).alias("reason"),
+                                                  "header_fields", "max_data_fields"), STAGING, REJECTED_TABLE)
+        if files.where("not rejected").isEmpty():
             raise ValueError("no delivered file could be read")
-        run.rows = wh.replace(csv_lines.staged_rows(lines, facts), STAGING, STAGING_TABLE)
+        run.rows = wh.replace(csv_lines.staged_rows(lines, files, columns, keep), STAGING, STAGING_TABLE)
     return wh.read(STAGING, STAGING_TABLE)
 
 
@@ -138,23 +138,41 @@ def full_refresh(wh: Warehouse, lines: DataFrame, locations: DataFrame) -> DataF
     return aggregate_presentation(wh, log)
 
 
-def interrupted_refresh_recovery(wh: Warehouse, lines: DataFrame, locations: DataFrame,
-                                 stopped_after: dt.timedelta = STOPPED_AFTER) -> DataFrame:
+def newest_reports(staged: DataFrame) -> DataFrame:
+    """The newest version of every report among staged rows; a row without ``report_id`` is a report of its own.
+
+    The newest was delivered last; among equal times the greater file name, then the
+    later line counts.
+    """
+    order = Window.partitionBy("report_id").orderBy(F.desc("delivered_at"), F.desc("file_name"), F.desc("line_no"))
+    with_id = staged.where(F.col("report_id").isNotNull()).withColumn("_age", F.row_number().over(order))
+    return with_id.where(F.col("_age") == 1).drop("_age").unionByName(staged.where(F.col("report_id").isNull()))
+
+
+def corrected_refresh(wh: Warehouse, lines: DataFrame, locations: DataFrame) -> DataFrame:
+    """A full refresh from CSV files whose rows correct earlier ones with the same ``ReportId``.
+
+    ``lines`` has ``delivered_at``, too. The staging table keeps all versions.
+    """
+    log = run_log(wh)
+    staged = extract(wh, lines, log, csv_lines.VERSIONED_COLUMNS, ("delivered_at",))
+    transform(wh, conform_staged_csv(newest_reports(staged), locations), locations, log)
+    return aggregate_presentation(wh, log)
+
+
+def interrupted_refresh_recovery(wh: Warehouse, lines: DataFrame, locations: DataFrame) -> DataFrame:
     """Bring every layer and the run log to a consistent state after a stopped refresh.
 
-    Runs still ``running`` that long after they opened are taken for stopped and
-    closed as ``failed``; younger ones may be at work and are left alone. Then the
-    refresh is redone from the delivered files: each stage replaces its tables
-    whole. Returns the current run-log state after recovery.
+    Runs still ``running`` that show no sign of life are closed as ``failed``;
+    those at work are left alone. Then the refresh is redone from the delivered
+    files: each stage replaces its tables whole. Returns the run-log state afterwards.
     """
     from nimbus.plans.runlog import run_log_current
 
     log = run_log(wh)
     if wh.exists(LOG, RUN_LOG_TABLE):
         current = run_log_current(wh.read(LOG, RUN_LOG_TABLE))
-        limit = ntz_literal(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - stopped_after)
-        stuck = current.where((F.col("status") == "running") & (F.col("start_time") < limit)).select(
-            F.col("id").alias("log_id"))
-        log.close_all(stuck, "failed", "stopped before it closed; refresh redone")
+        stopped = current.where((F.col("status") == "running") & ~F.col("id").isin(log.alive()))
+        log.close_all(stopped.select(F.col("id").alias("log_id")), "failed", "stopped before it closed; refresh redone")
     full_refresh(wh, lines, locations)
     return run_log_current(wh.read(LOG, RUN_LOG_TABLE))

@@ -52,16 +52,18 @@ def dim_date(facts_or_conformed: DataFrame) -> DataFrame:
     return keys.select("date_key", date_from_key("date_key").alias("obs_date"))
 
 
-def dim_weather_condition(facts: DataFrame) -> DataFrame:
-    """One row per observed (gust direction, rain label) pair, decoded from the key."""
-    keys = facts.select("condition_key").distinct()
+def with_condition(facts: DataFrame) -> DataFrame:
+    """Add the gust direction and the rain label that ``condition_key`` stands for."""
     dirs = F.array(*[F.lit(x) for x in _DIRECTIONS])
     labels = F.array(*[F.lit(x) for x in RAIN_LABELS])
     k = F.col("condition_key")
-    return keys.select(
-        "condition_key",
-        F.element_at(dirs, F.floor(k / 10).cast("int")).alias("wind_gust_dir"),
-        F.element_at(labels, (k % 10).cast("int")).alias("rain_tomorrow"))
+    return (facts.withColumn("wind_gust_dir", F.element_at(dirs, F.floor(k / 10).cast("int")))
+                 .withColumn("rain_tomorrow", F.element_at(labels, (k % 10).cast("int"))))
+
+
+def dim_weather_condition(facts: DataFrame) -> DataFrame:
+    """One row per observed (gust direction, rain label) pair, decoded from the key."""
+    return with_condition(facts.select("condition_key").distinct())
 
 
 def dim_weather_condition_from_conformed(conformed: DataFrame) -> DataFrame:

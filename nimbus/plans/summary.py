@@ -52,6 +52,17 @@ def star_summary(fact: DataFrame, dim_condition: DataFrame, dim_date: DataFrame)
             .select(*SUMMARY_COLUMNS))
 
 
+def summary_lineage(conformed: DataFrame) -> DataFrame:
+    """The files that each row of the daily summary was computed from.
+
+    ``conformed`` has ``source_file``, too. A file whose reports were all replaced by
+    newer versions does not appear.
+    """
+    return (conformed.groupBy("location_key", "date_key", F.col("wind_gust_dir").alias("dominant_wind_dir"), "source_file")
+            .agg(F.count("*").alias("reports"), F.sum("rainfall").alias("rainfall"),
+                 F.max("ingested_at").alias("last_ingested_at")))
+
+
 def with_conformed_sql(conformed_sql: str, query: str) -> str:
     """Put the conformed-observations SQL in front of a query over ``conformed``."""
     query = query.strip()
@@ -74,3 +85,11 @@ SELECT location_key, date_key,
 FROM conformed
 GROUP BY location_key, date_key, wind_gust_dir
 """
+
+# Over ``conformed`` and ``weather_obs``, whose copies of a report are equal.
+SUMMARY_LINEAGE_SQL = """
+SELECT location_key, date_key, wind_gust_dir AS dominant_wind_dir, source_file, count(*) AS reports,
+       sum(rainfall) AS rainfall, max(ingested_at) AS last_ingested_at
+FROM conformed JOIN (SELECT DISTINCT obs_id, ingested_at, source_file FROM weather_obs) USING (obs_id, ingested_at)
+GROUP BY ALL
+"""

@@ -10,9 +10,9 @@ learned models) have no statement here.
 
 from __future__ import annotations
 
-from nimbus.plans import analytics, climate, csv_audit, forecast, quality, runlog
+from nimbus.plans import analytics, climate, csv_audit, forecast, quality, runlog, spatial
 from nimbus.plans.observations import CONFORMED_OBSERVATIONS_SQL
-from nimbus.plans.summary import DAILY_SUMMARY_SQL, with_conformed_sql
+from nimbus.plans.summary import DAILY_SUMMARY_SQL, SUMMARY_LINEAGE_SQL, with_conformed_sql
 
 
 def _conformed(query: str) -> str:
@@ -61,12 +61,21 @@ SUMMARY_LOAD_DIFF_SQL = analytics.summary_load_diff_sql(
                        DAILY_SUMMARY_SQL),
     SUMMARY_SQL)
 
+DELIVERY_WITHDRAWAL_SQL = with_conformed_sql(CONFORMED_OBSERVATIONS_SQL.replace(
+    "FROM weather_obs", "FROM weather_obs WHERE NOT starts_with(source_file, 'landing/corrections/')", 1), DAILY_SUMMARY_SQL)
+
 REFERENCE_SQL: dict[str, str] = {
     "conformed_observations": CONFORMED_OBSERVATIONS_SQL,
     "daily_summary": SUMMARY_SQL,
     "aggregate_presentation": SUMMARY_SQL,
     "incremental_summary_merge": SUMMARY_SQL,
     "streaming_daily_summary": SUMMARY_SQL,
+    "parallel_feed_merge": SUMMARY_SQL,
+    "delivery_withdrawal": DELIVERY_WITHDRAWAL_SQL,
+    "summary_lineage": _conformed(SUMMARY_LINEAGE_SQL),
+    "layer_reconciliation": _conformed(quality.LAYER_RECONCILIATION_SQL.format(summary=DAILY_SUMMARY_SQL)),
+    "complete_daily_series": _conformed(climate.over_daily(spatial.COMPLETE_DAILY_SERIES_SQL)),
+    "monthly_rainfall_grid": _conformed(climate.over_daily(spatial.MONTHLY_RAINFALL_GRID_SQL)),
     "summary_backfill_range": SUMMARY_BACKFILL_RANGE_SQL,
     "summary_folder_export": SUMMARY_FOLDER_EXPORT_SQL,
     "location_list": LOCATION_LIST_SQL,

@@ -1,6 +1,7 @@
 """Readers for the delivered tables, one Parquet file or folder per table.
 
-Columns are never selected here: callers project what they need and Catalyst
+Delivered text is heavy to parse, so a small table of it is spread over the task
+slots first. Columns are never selected here: callers project what they need and Catalyst
 prunes the scan to those columns and pushes their filters into the reader.
 """
 
@@ -8,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nimbus.operators.partitioning import spread_small
+
 
 class SourceTables:
     """The delivered tables found under one folder (``<dir>/<name>.parquet``)."""
@@ -32,7 +35,11 @@ class SourceTables:
 
     def obs_csv_lines(self) -> DataFrame:
         """Raw text of the delivered CSV files, one row per line."""
-        return self.read("obs_csv_lines")
+        return spread_small(self.read("obs_csv_lines"))
+
+    def report_csv_lines(self) -> DataFrame:
+        """Raw text of CSV files whose rows carry report ids, with the time each file arrived."""
+        return spread_small(self.read("report_csv_lines"))
 
     def etl_log_writes(self) -> DataFrame:
         """Every write made to the load-run log."""

@@ -12,7 +12,7 @@ from helpers import duck, rows_of, same_rows
 
 # Queries that rebuild warehouse tables; the odd tables run the read-only ones only.
 _WRITING = {"aggregate_presentation", "incremental_summary_merge", "streaming_daily_summary",
-            "summary_backfill_range", "summary_folder_export", "dim_date", "dim_location"}
+            "parallel_feed_merge", "delivery_withdrawal", "layer_reconciliation", "summary_backfill_range", "summary_folder_export", "dim_date", "dim_location"}
 
 
 def _check(spark, source_dir, name):
