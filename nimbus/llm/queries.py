@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.llm import (byte_tokens, id_files, lattice_lm, license_scan, near_duplicates, packing,
-                        quality_rules, top_k, toxicity, virtual_slots)
+                        quality_classifier, quality_rules, top_k, toxicity, virtual_slots)
 from nimbus.llm.storage import new_folder
 
 
@@ -78,3 +78,11 @@ def byte_token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licenses that every document names."""
     return license_scan.scan_licenses(_table(spark, source_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality of every document by a model that learned from four in five of the labelled ones."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality_classifier.train_quality(docs, _table(spark, source_dir, "labels"), ~held_out)
+    return quality_classifier.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

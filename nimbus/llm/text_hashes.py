@@ -69,6 +69,30 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mixed((sums[last] - sums[first]) * down[first]), np.searchsorted(first, offsets)
 
 
+def token_hashes(texts: pa.Array, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of every token in the texts, in order, its kind, and the first token of each text.
+
+    A token is a longest run of bytes of one kind; ``kinds`` gives the kind of every
+    byte, 0 for those between tokens. The last array has one more entry, the number
+    of all tokens.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset: texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]] if data else np.zeros(0, np.uint8)
+    offsets = offsets - offsets[0]
+    found = kinds[raw]
+    new = np.ones(len(raw) + 1, bool)
+    new[1:-1] = found[1:] != found[:-1]
+    new[offsets] = True
+    borders = np.flatnonzero(new)
+    tokens = found[borders[:-1]] > 0
+    first, last = borders[:-1][tokens], borders[1:][tokens]
+    up, down = powers(len(raw) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((raw + np.uint64(1)) * up[:-1], dtype=np.uint64)])
+    return mixed((sums[last] - sums[first]) * down[first]), found[first], np.searchsorted(first, offsets)
+
+
 def shingle_hashes(words: np.ndarray, firsts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every run of ``length`` words within a text, and the text it is from.
 
