@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.llm.license_rules import GATE_PHRASES, GATES, MIT_MARK, MIT_STATED, rules
+from nimbus.llm.quality_rules import bound
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -42,34 +43,28 @@ def phrase_places(words: Column) -> Column:
     return F.filter(F.transform(words, at), lambda p: p.isNotNull())
 
 
+def base_of(places: Column) -> Column:
+    """How many places there are, the first and the last start, and their labels."""
+    starts = F.transform(places, lambda p: p["start"])
+    return F.struct(F.size(places).cast("long").alias("n"), F.array_min(starts).alias("first"), F.array_max(starts).alias("last"),
+                    F.array_distinct(F.transform(places, lambda p: p["label"])).alias("labels"))
+
+
 def matches(text: Column, rule: Column) -> Column:
-    """Start, end and rule of every match of a rule's pattern.
+    """Every match of a rule's pattern: its number, its length, and how many characters lie between it and the one before.
 
-    Splitting at the matches gives what lies between them; the running length of
-    both is where each match begins.
+    Splitting at the matches gives what lies between them.
     """
-    found = F.regexp_extract_all(text, rule["pattern"], F.lit(0))
     between = F.split(text, rule["pattern"], -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.char_length(pair["before"])
-        end = begin + F.char_length(pair["match"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(
-            F.struct(begin.alias("start"), end.alias("end")))).alias("spans"))
-
-    pairs = F.transform(found, lambda m, i: F.struct(F.get(between, i).alias("before"), m.alias("match")))
-    spans = F.aggregate(pairs, start, step, lambda state: state["spans"])
-    return F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), rule["priority"].alias("priority"),
-        rule["number"].alias("rule"), rule["label"].alias("label"), rule["confidence"].alias("confidence")))
+    return F.zip_with(F.regexp_extract_all(text, rule["pattern"], F.lit(0)), between, lambda match, before: F.when(
+        match.isNotNull(), F.struct(F.char_length(match).alias("length"), F.char_length(before).alias("before"))))
 
 
 def license_spans(docs: DataFrame) -> DataFrame:
     """One row per text and kept detection; a text without detections has one row with none.
 
     Columns: ``row`` (a number for the input row), ``doc_id``, ``n_words``,
-    ``places`` of the fixed phrases, and ``hit`` with start and end in the text's
+    ``base`` (about the fixed phrases), and ``hit`` with start and end in the text's
     words joined by spaces, priority, rule, label and confidence.
     """
     groups: dict[str, list[tuple]] = {}
@@ -87,15 +82,23 @@ def license_spans(docs: DataFrame) -> DataFrame:
         worth_it = worth_it | F.contains("text", F.lit(phrase))
     gated = split.select(
         "row", "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.when(worth_it, phrase_places(F.col("words"))).alias("places"),
+        F.when(worth_it, bound(phrase_places(F.col("words")), base_of)).alias("base"),
         F.when(worth_it, F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "),
                                  F.when(F.col("text").rlike(MIT_STATED), MIT_MARK).otherwise(""))).alias("text"))
     text = F.col("text")
     near = F.flatten(F.transform(F.filter(table, lambda group: F.contains(text, group["words"])), lambda group: group["rules"]))
     hits = F.when(text.isNotNull(), F.flatten(F.transform(
-        F.filter(near, lambda rule: F.contains(text, rule["keyword"])), lambda rule: matches(text, rule))))
-    each = gated.withColumn("hits", hits).drop("text").select("row", "doc_id", "n_words", "places",
-                                                              F.explode_outer("hits").alias("hit"))
+        F.filter(near, lambda rule: F.contains(text, rule["keyword"])), lambda rule: F.transform(
+            F.filter(matches(text, rule), lambda m: m.isNotNull()), lambda m, i: F.struct(
+                i.alias("k"), m["length"].alias("length"), m["before"].alias("before"), rule["priority"].alias("priority"),
+                rule["number"].alias("rule"), rule["label"].alias("label"), rule["confidence"].alias("confidence"))))))
+    # One shuffle by text serves all steps below. Where a match ends follows from the lengths up to it.
+    each = gated.withColumn("hits", hits).drop("text").select(
+        "row", "doc_id", "n_words", "base", F.explode_outer("hits").alias("hit")).repartition("row")
+    end = F.sum(F.col("hit.before") + F.col("hit.length")).over(
+        Window.partitionBy("row", "hit.rule").orderBy("hit.k").rowsBetween(Window.unboundedPreceding, 0))
+    each = each.withColumn("end", end).withColumn("hit", F.when(F.col("hit").isNotNull(), F.struct(
+        (F.col("end") - F.col("hit.length")).alias("start"), "end", *[f"hit.{c}" for c in ("priority", "rule", "label", "confidence")]))).drop("end")
     earlier = Window.partitionBy("row").orderBy(
         "hit.start", F.desc("hit.end"), "hit.priority", "hit.rule").rowsBetween(Window.unboundedPreceding, -1)
     levels = sorted({priority for _, priority, *_ in rules()})
@@ -117,14 +120,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     texts = license_spans(docs).groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
-        F.first("places").alias("places"), F.collect_set("hit.label").alias("found"),
+        F.first("base").alias("base"), F.collect_set("hit.label").alias("found"),
         F.max("hit.confidence").alias("confidence"))
-    places = F.coalesce("places", F.array().cast("array<struct<start:bigint,label:string>>"))
-    base = F.array_distinct(F.transform(places, lambda p: p["label"]))
+    base = F.coalesce("base.labels", F.array().cast("array<string>"))
     return texts.select(
-        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
-        F.array_min(F.transform(places, lambda p: p["start"])).alias("first_word"),
-        F.array_max(F.transform(places, lambda p: p["start"])).alias("last_word"),
+        "doc_id", "n_words", F.coalesce("base.n", F.lit(0)).cast("long").alias("n_base"),
+        F.col("base.first").alias("first_word"), F.col("base.last").alias("last_word"),
         F.array_join(F.sort_array(base), ",").alias("base_labels"),
         F.array_join(F.sort_array(F.array_union(base, "found")), ",").alias("labels"),
         F.greatest(F.coalesce("confidence", F.lit(0.0)), F.when(F.size(base) > 0, 0.5).otherwise(0.0)).alias("score"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from nimbus.llm import license_rules, license_scan, quality_rules
@@ -154,6 +156,43 @@ def test_identifiers_abbreviations_and_license_texts_are_labelled(spark):
     assert_labelled(spark, MENTIONS + identifiers + sentences)
 
 
+def scanned_in_python(text):
+    """Base places and labels, all labels and the score, by every rule on every text, one detection after the other."""
+    words = regex.findall(license_scan.WORD, text.lower())
+    places = [(i, label) for phrase, label in license_scan.PHRASES for i in range(len(words))
+              if tuple(words[i:i + len(phrase)]) == phrase]
+    plain = f" {' '.join(words)} " + (license_rules.MIT_MARK if regex.search(license_rules.MIT_STATED, text.lower()) else "")
+    hits = [(m.start(), -m.end(), priority, number, label, confidence)
+            for number, priority, label, _, keyword, pattern, confidence in license_rules.rules() if keyword in plain
+            for m in regex.finditer(pattern, plain)]
+    kept, reach = [], {}
+    for start, end, priority, _, label, confidence in sorted(hits):
+        if not any(p <= priority and e >= -end for p, e in reach.items()):
+            kept.append((label, confidence))
+        reach[priority] = max(reach.get(priority, 0), -end)
+    base = {label for _, label in places}
+    starts = [i for i, _ in places]
+    return (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
+            ",".join(sorted(base | {label for label, _ in kept})), max([0.5 * bool(base), *(c for _, c in kept)]))
+
+
+def test_random_mentions_agree_with_python(spark):
+    rnd = random.Random(8)
+    names = [choice for _, _, name in license_rules.LICENSES for choice in spelled_out(name)]
+    parts = [*(text for _, text in MENTIONS), *rnd.sample(names, 60), "licensed under the", "license: mit", "mit", "license",
+             "or", "and", "version 2", "3.0", "\n\n", ". ", "Überall", "SPDX-License-Identifier:", "the terms of"]
+    texts = [" ".join(rnd.choices(parts, k=rnd.randrange(1, 25))) for _ in range(150)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")
+    for row in license_scan.scan_licenses(docs).collect():
+        assert tuple(row[1:]) == scanned_in_python(texts[row.doc_id]), texts[row.doc_id]
+
+
+def test_very_many_mentions_in_one_text(spark):
+    docs = spark.createDataFrame([("MIT License, " * 100_000,)], "text string").withColumn("doc_id", F.lit(1))
+    (row,) = license_scan.scan_licenses(docs).collect()
+    assert (row.n_words, row.n_base, row.last_word, row.labels) == (200_000, 100_000, 199_998, "mit")
+
+
 def test_german_with_is_no_license(spark):
     docs = spark.createDataFrame([("Eine License mit Ausnahmen",), ("Die Licence, mit der es geht",)], "text string")
     rows = license_scan.scan_licenses(docs.withColumn("doc_id", F.lit(1))).collect()
