@@ -14,6 +14,7 @@ of set bits before its own.
 from __future__ import annotations
 
 import io
+import re
 import struct
 import uuid
 import zlib
@@ -82,11 +83,14 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mixed(keys, 1 << 20) >> np.uint64(32)).astype(np.uint32)
 
 
+def storage_uri(path: str) -> str:
+    """``path`` as pyarrow names it: Spark's ``s3a`` and ``s3n`` are ``s3``, a local file has no scheme."""
+    return re.sub("^s3[an]://", "s3://", re.sub("^file:/(?!/)", "/", path))
+
+
 def filesystem(path: str) -> tuple[pa.fs.FileSystem, str]:
     """The file system that holds ``path``, which may be a URI, and the path in it."""
-    if path.startswith("file:/") and not path.startswith("file://"):
-        path = path.removeprefix("file:")
-    return pa.fs.FileSystem.from_uri(path)
+    return pa.fs.FileSystem.from_uri(storage_uri(path))
 
 
 class ShardWriter:

@@ -219,9 +219,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that duplicate one with a smaller ``doc_id``.
+    """One row of every group of equal or nearly equal texts: the first as the rows are stored.
 
-    Rows without ``doc_id`` stay.
+    Rows are told apart by a number of their own, so repeated rows, rows without
+    ``doc_id`` and different texts under one ``doc_id`` are each treated by their text.
     """
-    extra = near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    extra = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("doc_id <> class_id")
+    return rows.join(extra.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*[f"`{c}`" for c in docs.columns])

@@ -3,7 +3,8 @@
 Every record hashes into one of a few thousand slots for good. A small table
 maps slots to shards; rebalancing edits that table and moves whole slots, so
 only the records of moved slots change place. Bytes are counted per slot, and
-the map is chosen so that all shards hold nearly equal bytes.
+the stored map is edited until all shards hold nearly equal bytes. Each edit is a
+new version; the earlier ones stay readable.
 """
 
 from __future__ import annotations
@@ -21,24 +22,18 @@ def slot_of(key: Column, slots: int = SLOTS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
 
 
-def assign_slots(sizes: dict[int, int], shards: int) -> dict[int, int]:
-    """A new map: largest slots first, each to the shard with the fewest bytes so far."""
-    heap = [(0, shard) for shard in range(shards)]
-    mapping = {}
-    for slot in sorted(sizes, key=lambda s: (-sizes[s], s)):
-        load, shard = heapq.heappop(heap)
-        mapping[slot] = shard
-        heapq.heappush(heap, (load + sizes[slot], shard))
-    return mapping
+def even_map(shards: int, slots: int = SLOTS) -> dict[int, int]:
+    """The first map, made before anything is known of the records: as many slots for each shard."""
+    return {slot: slot % shards for slot in range(slots)}
 
 
 def rebalance_slots(mapping: dict[int, int], sizes: dict[int, int], shards: int) -> dict[int, int]:
-    """An edited map for new sizes or more shards that moves few slots.
+    """An edited map for new sizes or another number of shards that moves few slots.
 
-    Slots unknown to the old map are placed first. Then a slot moves from the
+    Slots without a shard are placed first. Then a slot moves from the
     fullest to the emptiest shard as long as that brings the two closer.
     """
-    mapping = {s: mapping[s] for s in sizes if s in mapping}
+    mapping = {s: mapping[s] for s in sizes if mapping.get(s, shards) < shards}
     loads = [0] * shards
     held: list[set[int]] = [set() for _ in range(shards)]
     for slot, shard in mapping.items():
@@ -75,6 +70,14 @@ def save_map(spark: SparkSession, mapping: dict[int, int], path: str, version: i
         f"{path}/version={version}")
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The number of the newest stored version; 0 if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return max([0, *(int(name.removeprefix("version=")) for name in names if name.startswith("version="))])
+
+
 def load_map(spark: SparkSession, path: str, version: int) -> dict[int, int]:
     """One stored version; it has a row per slot at most."""
     return {r.virtual_slot: r.shard for r in spark.read.parquet(f"{path}/version={version}").collect()}
@@ -107,7 +110,8 @@ def shard_documents(docs: DataFrame, shards: int, map_path: str) -> DataFrame:
     virtual_slot``. ``size`` is the text's UTF-8 bytes plus 1; a missing text has
     none. Rows that repeat, also whole rows, each get a place of their own; a
     missing ``doc_id`` hashes like any other value; other columns are ignored; an
-    empty table gives no rows. The map is stored as version 1 under ``map_path``.
+    empty table gives no rows. The newest map under ``map_path``, at first one with
+    as many slots for each shard, is edited for the bytes found and stored as the next version.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     records = docs.select(
@@ -115,8 +119,13 @@ def shard_documents(docs: DataFrame, shards: int, map_path: str) -> DataFrame:
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         slot_of(F.col("doc_id")).alias("virtual_slot"))
     totals = slot_totals(records).collect()  # a row per virtual slot at most
-    mapping = assign_slots({r.virtual_slot: r.slot_bytes for r in totals}, shards)
-    save_map(docs.sparkSession, mapping, map_path, version=1)
+    spark = docs.sparkSession
+    version = newest_version(spark, map_path)
+    if not version:
+        version = 1
+        save_map(spark, even_map(shards), map_path, version)
+    mapping = rebalance_slots(load_map(spark, map_path, version), {r.virtual_slot: r.slot_bytes for r in totals}, shards)
+    save_map(spark, mapping, map_path, version + 1)
     placed = place(records, mapping, {r.virtual_slot: r.slot_rows for r in totals})
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -94,7 +94,15 @@ def test_odd_rows(spark):
     got = sorted((tuple(r) for r in near_duplicates.near_duplicates(docs).collect()), key=str)
     assert got == sorted([(1, 1, 1), (2, 1, 1), (None, 4, 4), (4, 4, 4), (4, 4, 4), (None, None, None)], key=str)
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
-    assert near_duplicates.one_of_each(docs).count() == 5
+    assert near_duplicates.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, rows without an id, and an id that a unique text shares with a copy."""
+    rows = [(1, None), (2, ""), (None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (None, "alone here"), (4, "another text"),
+            (None, "alone here")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text or "" for r in kept) == ["", "a b c d e f", "alone here", "another text"]
 
 
 def test_signatures_estimate_weighted_similarity():
@@ -146,14 +154,33 @@ def test_shards_are_even_and_gapless(spark):
     assert sizes.max() - sizes.min() < 0.001 * sizes.mean()
     for _, shard in got.groupby("shard"):
         assert sorted(shard["slot"]) == list(range(len(shard)))
-    mapping = virtual_slots.load_map(spark, folder, 1)
+    assert virtual_slots.load_map(spark, folder, 1) == virtual_slots.even_map(8)
+    mapping = virtual_slots.load_map(spark, folder, 2)
     assert dict(zip(got["virtual_slot"], got["shard"])) == mapping
 
 
+def test_a_grown_table_edits_the_stored_map(spark):
+    folder = new_folder(spark, "slot-map")
+
+    def shards(n, count):
+        docs = spark.range(n).selectExpr("id as doc_id", "repeat('x', cast(id % 97 as int)) as text")
+        found = virtual_slots.shard_documents(docs, count, folder)
+        assert found.where("text_crc32 <> crc32(encode(repeat('x', cast(doc_id % 97 as int)), 'UTF-8'))").count() == 0
+        return found.toPandas().set_index("doc_id")
+
+    before, after, more = shards(20_000, 8), shards(22_000, 8), shards(22_000, 9)
+    assert virtual_slots.newest_version(spark, folder) == 4
+    assert (before["shard"] != after["shard"].loc[before.index]).mean() < 0.05
+    assert (after["shard"] != more["shard"]).mean() < 0.15
+    for found in (after, more):
+        sizes = found.groupby("shard")["size"].sum()
+        assert sizes.max() - sizes.min() < 0.001 * sizes.mean()
+
+
 def test_rebalancing_moves_few_slots():
     rng = np.random.default_rng(0)
     sizes = {i: int(n) for i, n in enumerate(rng.integers(1, 1000, 4096))}
-    before = virtual_slots.assign_slots(sizes, 8)
+    before = virtual_slots.rebalance_slots(virtual_slots.even_map(8), sizes, 8)
     after = virtual_slots.rebalance_slots(before, sizes, 9)
     loads = defaultdict(int)
     for slot, shard in after.items():

@@ -123,3 +123,24 @@ def test_byte_tokens_equal_the_library(spark, chunk, overlap):
         assert got[i] == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(),
                           hashlib.sha256((text or "").encode()).hexdigest())
     assert byte_tokens.encode_documents(docs.limit(0), RANKS).count() == 0
+
+
+def test_long_texts_are_encoded_in_several_pieces(spark, monkeypatch):
+    """Most pieces hold one chunk; a stretch without a place to cut stays whole with all that follows."""
+    sizes, original = [], byte_tokens.pieces_of
+
+    def counted(*args):
+        found = original(*args)
+        sizes.extend(sorted(r["count"] for r in found.groupBy("row", "piece").count().collect()))
+        return found
+
+    monkeypatch.setattr(byte_tokens, "pieces_of", counted)
+    docs = spark.createDataFrame([(1, "some words " * 100), (2, "some words " * 20 + "x" * 300 + " and more" * 20)], "doc_id long, text string")
+    byte_tokens.encode_documents(docs, RANKS, 100, 20).count()
+    assert len(sizes) > 12 and sizes[-1] > 4 and sizes[-2] == 1
+
+
+def test_id_files_take_the_names_that_spark_uses_for_storage():
+    assert id_files.storage_uri("s3a://bucket/a") == "s3://bucket/a"
+    assert id_files.storage_uri("file:/tmp/a") == "/tmp/a"
+    assert id_files.storage_uri("hdfs://host/a") == "hdfs://host/a"
