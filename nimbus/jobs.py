@@ -193,11 +193,18 @@ def _published(spark: SparkSession, source_dir: str) -> Warehouse:
     return wh
 
 
+def _published_summary(wh: Warehouse) -> DataFrame:
+    """The published summary with its partitions; without rows if none was ever published."""
+    if wh.exists(PRESENTATION, pipeline.SUMMARY_TABLE):
+        return wh.read(PRESENTATION, pipeline.SUMMARY_TABLE)
+    return pipeline.with_summary_partitions(wh.spark.createDataFrame([], summary_plans.SUMMARY_SCHEMA))
+
+
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account for every delivered report in the stored fact table and summary, by date."""
     wh = _published(spark, source_dir)
     return quality.layer_reconciliation(_tables(spark, source_dir).weather_obs(), wh.read(WAREHOUSE, "fact_weather"),
-                                        wh.read(PRESENTATION, pipeline.SUMMARY_TABLE))
+                                        _published_summary(wh))
 
 
 def layer_sql_query(spark: SparkSession, source_dir: str, query: str = YEARLY_CLIMATE_SQL) -> DataFrame:
@@ -210,7 +217,7 @@ def named_summary_report(spark: SparkSession, source_dir: str, keys: list[int] |
                          first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """The published summary with location names and regions, for chosen locations and dates."""
     wh = _published(spark, source_dir)
-    return reports.named_summary(wh.read(PRESENTATION, pipeline.SUMMARY_TABLE),
+    return reports.named_summary(_published_summary(wh),
                                  wh.read(WAREHOUSE, "dim_location"), keys, first, last)
 
 

@@ -18,10 +18,10 @@ RUN_LOG_COLUMNS = ["id", "process_name", "status", "start_time", "end_time",
                    "records_loaded", "message"]
 
 
-def _per_run(writes: DataFrame) -> DataFrame:
+def _per_run(writes: DataFrame, distinct: bool = True) -> DataFrame:
     """Open facts, close count and the last close of every log id."""
     w = writes.dropDuplicates(["log_id", "write_seq", "written_at", "process_name", "status",
-                               "records_loaded", "message"])
+                               "records_loaded", "message"]) if distinct else writes
     is_open = F.col("write_seq") == 0
     is_close = F.col("write_seq") >= 1
     last_close = F.max_by(
@@ -39,7 +39,8 @@ def _per_run(writes: DataFrame) -> DataFrame:
 
 def run_log_current(writes: DataFrame) -> DataFrame:
     """Current state: one row per run with an opening write; the last close wins."""
-    runs = _per_run(writes).where(F.col("opens") > 0)
+    # Repeats of a write change neither the first opening nor the last close, so they may count.
+    runs = _per_run(writes, distinct=False).where(F.col("opens") > 0)
     closed = F.col("closes") > 0
     return runs.select(
         F.col("log_id").alias("id"),

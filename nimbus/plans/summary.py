@@ -19,6 +19,9 @@ SUMMARY_COLUMNS = [
     "avg_humidity", "total_rainfall", "dominant_wind_dir", "rain_probability",
 ]
 
+SUMMARY_SCHEMA = ("location_key bigint, date_key int, avg_temp double, max_temp double, min_temp double, "
+                  "avg_humidity double, total_rainfall double, dominant_wind_dir string, rain_probability double")
+
 SUMMARY_KEY = ["location_key", "date_key", "dominant_wind_dir"]
 
 

@@ -17,6 +17,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def has_parts(spark: SparkSession, path: str) -> bool:
+    """True if a partitioned table was written to ``path`` with at least one row."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any("=" in found.getPath().getName() for found in fs.listStatus(folder))
+
+
 def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """``<source_dir>/<name>.parquet`` as a stream, with the schema of the table as it is."""

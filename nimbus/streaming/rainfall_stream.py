@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 from nimbus.functions.conform import parse_obs_date
 from nimbus.functions.timestamps import ntz_literal
 from nimbus.plans.observations import attach_location_key, conform_rows
-from nimbus.sources.streams import stream_table
+from nimbus.sources.streams import has_parts, stream_table
 
 # A day accepts reports until this many hours after it ends.
 ON_TIME_HOURS = 72
 
 RAINFALL_COLUMNS = ["location_key", "date_key", "reports", "total_rainfall", "wet_reports"]
+RAINFALL_SCHEMA = "location_key bigint, date_key int, reports bigint, total_rainfall double, wet_reports bigint"
 
 
 def _close_at(obs_date):
@@ -107,7 +108,7 @@ class OnTimeRainfallStream:
                (F.col("obs_month") <= last.year * 100 + last.month)
 
     def _emit(self, batch_id: int, before, now) -> None:
-        if now is None:
+        if now is None or not has_parts(self.spark, self._path("landed")):
             return
         landed = self.spark.read.parquet(self._path("landed")).where(F.col("batch") <= batch_id)
         delay = dt.timedelta(days=1, hours=ON_TIME_HOURS)
@@ -135,12 +136,16 @@ class OnTimeRainfallStream:
 
     def emitted(self) -> DataFrame:
         """The newest rows of every day emitted so far."""
+        if not has_parts(self.spark, self._path("emitted")):
+            return self.spark.createDataFrame([], RAINFALL_SCHEMA)
         rows = self.spark.read.parquet(self._path("emitted"))
         newest = rows.groupBy("date_key").agg(F.max("batch").alias("batch"))
         return rows.join(newest, ["date_key", "batch"], "left_semi").select(*RAINFALL_COLUMNS)
 
     def open_days(self) -> DataFrame:
         """Days whose window is still open, from the reports counted so far."""
+        if not has_parts(self.spark, self._path("landed")):
+            return self.spark.createDataFrame([], RAINFALL_SCHEMA)
         landed = self.spark.read.parquet(self._path("landed"))
         now = self.spark.read.parquet(self._path("progress")).agg(F.max("max_ingested_at")).first()[0]
         first_day = (now - dt.timedelta(days=1, hours=ON_TIME_HOURS)).date()

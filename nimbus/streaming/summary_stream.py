@@ -26,8 +26,8 @@ from nimbus.functions.conform import parse_obs_date
 from nimbus.plans.observations import attach_location_key, conform_rows
 from nimbus.plans.pipeline import SUMMARY_PARTITIONS, with_summary_partitions
 from nimbus.plans.publish import GROUP_KEY, months_of, null_safe_on, rewrite_months
-from nimbus.plans.summary import SUMMARY_COLUMNS, daily_summary
-from nimbus.sources.streams import stream_table
+from nimbus.plans.summary import SUMMARY_COLUMNS, SUMMARY_SCHEMA, daily_summary
+from nimbus.sources.streams import has_parts, stream_table
 from nimbus.sources.warehouse import PRESENTATION, Warehouse
 
 LIVE_SUMMARY_TABLE = "weather_summary_daily_live"
@@ -61,6 +61,8 @@ class SummaryStream:
         batch = batch.withColumn("obs_month", _obs_month()).withColumn("batch", F.lit(batch_id))
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("batch", "obs_month").parquet(self.landed_path))
+        if not has_parts(self.spark, self.landed_path):
+            return  # no report so far
         landed = self.landed()
         this = landed.where(F.col("batch") == batch_id)
         earlier = landed.where(F.col("batch") < batch_id)
@@ -95,6 +97,8 @@ class SummaryStream:
             rewrite_months(self.wh, months, nothing, recomputed, self.table)
 
     def summary(self) -> DataFrame:
+        if not self.wh.exists(PRESENTATION, self.table):
+            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
         return self.wh.read(PRESENTATION, self.table).select(*SUMMARY_COLUMNS)
 
 
