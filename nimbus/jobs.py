@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from nimbus.plans import analytics, climate, csv_audit, csv_loads, forecast, publish, quality
 from nimbus.plans import observations as obs_plans
-from nimbus.plans import pipeline
-from nimbus.plans import reports
+from nimbus.plans import pipeline, rain_systems as rain_plans
+from nimbus.plans import reports, revisions
 from nimbus.plans import runlog as runlog_plans
-from nimbus.plans import spatial, star
+from nimbus.plans import spatial, star, station_breaks
 from nimbus.plans import summary as summary_plans
 from nimbus.sources.csv_files import read_csv_lines
 from nimbus.sources.tables import SourceTables
@@ -363,6 +363,11 @@ def station_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.station_outlier_flags(conformed_observations(spark, source_dir))
 
 
+def station_break_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most likely sudden shift in each station's temperatures against the other stations there."""
+    return station_breaks.station_break_test(conformed_observations(spark, source_dir))
+
+
 def wind_rose(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gust direction and speed-band shares per location."""
     return analytics.wind_rose(conformed_observations(spark, source_dir))
@@ -404,6 +409,12 @@ def summary_load_diff(spark: SparkSession, source_dir: str,
     return analytics.summary_load_diff(old, new)
 
 
+def summary_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every published version of each daily-summary row with its validity dates."""
+    t = _tables(spark, source_dir)
+    return revisions.summary_revision_history(t.weather_obs(), t.weather_locations())
+
+
 # --- forecasting views and groupings ---------------------------------------------------------
 
 def rain_tomorrow_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -457,6 +468,12 @@ def monthly_rainfall_grid(spark: SparkSession, source_dir: str) -> DataFrame:
                                          _tables(spark, source_dir).weather_locations())
 
 
+def rain_systems(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rain at nearby locations on the same or following days, joined into single events."""
+    return rain_plans.rain_systems(location_daily_means(spark, source_dir),
+                                   _tables(spark, source_dir).weather_locations())
+
+
 # --- data quality ---------------------------------------------------------------------
 
 def exact_duplicate_reports(spark: SparkSession, source_dir: str) -> DataFrame:

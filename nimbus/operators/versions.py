@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, key: str = "obs_id", version: str = "ingested_at") -> DataFrame:
+def latest_versions(df: DataFrame, key: str | list[str] = "obs_id", version: str = "ingested_at") -> DataFrame:
     """One row per ``key``: a row with the greatest ``version`` (its copies are equal)."""
     w = Window.partitionBy(key).orderBy(F.col(version).desc())
     return (df.withColumn("_version_rank", F.row_number().over(w))

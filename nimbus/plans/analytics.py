@@ -9,7 +9,7 @@ values, not by its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions import conform as C
@@ -170,7 +170,8 @@ def missing_temperature_fill(conformed: DataFrame, max_gap_days: int = 7) -> Dat
     return given.unionByName(filled)
 
 
-def _changed(old, new):
+def value_changed(old: Column, new: Column) -> Column:
+    """Whether a measure differs by more than rounding; NULL equals NULL only."""
     differs_null = old.isNull() != new.isNull()
     scale = F.greatest(F.abs(old), F.abs(new))
     differs_value = F.abs(old - new) > F.lit(1e-9) * scale
@@ -196,7 +197,7 @@ def summary_load_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     joined = o.join(n, cond, "full_outer")
     any_change = F.lit(False)
     for m in measures:
-        any_change = any_change | _changed(F.col(f"o_{m}"), F.col(f"n_{m}"))
+        any_change = any_change | value_changed(F.col(f"o_{m}"), F.col(f"n_{m}"))
     change = (F.when(F.col("o_present").isNull(), F.lit("added"))
                .when(F.col("n_present").isNull(), F.lit("removed"))
                .when(any_change, F.lit("changed")))

@@ -10,7 +10,7 @@ learned models) have no statement here.
 
 from __future__ import annotations
 
-from nimbus.plans import analytics, climate, csv_audit, forecast, quality, runlog, spatial
+from nimbus.plans import analytics, climate, csv_audit, forecast, quality, runlog, spatial, station_breaks
 from nimbus.plans.observations import CONFORMED_OBSERVATIONS_SQL
 from nimbus.plans.summary import DAILY_SUMMARY_SQL, SUMMARY_LINEAGE_SQL, with_conformed_sql
 
@@ -73,6 +73,7 @@ REFERENCE_SQL: dict[str, str] = {
     "parallel_feed_merge": SUMMARY_SQL,
     "delivery_withdrawal": DELIVERY_WITHDRAWAL_SQL,
     "summary_lineage": _conformed(SUMMARY_LINEAGE_SQL),
+    "station_break_test": _conformed(station_breaks.STATION_BREAK_TEST_SQL),
     "layer_reconciliation": _conformed(quality.LAYER_RECONCILIATION_SQL.format(summary=DAILY_SUMMARY_SQL)),
     "complete_daily_series": _conformed(climate.over_daily(spatial.COMPLETE_DAILY_SERIES_SQL)),
     "monthly_rainfall_grid": _conformed(climate.over_daily(spatial.MONTHLY_RAINFALL_GRID_SQL)),

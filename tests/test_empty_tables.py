@@ -24,7 +24,7 @@ def tables(spark, sf001, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     jobs.streaming_daily_summary, jobs.streaming_on_time_rainfall, jobs.location_climate_clusters, jobs.rain_tomorrow_classifier,
     jobs.week_ahead_temperature_forecast, jobs.complete_daily_series, jobs.monthly_rainfall_grid, jobs.layer_reconciliation,
-    jobs.named_summary_report,
+    jobs.named_summary_report, jobs.rain_systems, jobs.station_break_test, jobs.summary_revision_history,
     jobs.delivery_withdrawal, jobs.incremental_summary_merge, jobs.summary_backfill_range, jobs.parallel_feed_merge])
 def test_no_reports_give_no_rows(spark, tables, warehouse_dir, job):
     assert job(spark, tables["none"]).count() == 0
