@@ -62,17 +62,16 @@ def sampled_observations(conformed: DataFrame, fraction: float = 0.01, seed: int
 def station_outlier_flags(conformed: DataFrame, min_reports: int = 5,
                           threshold: float = 3.5) -> DataFrame:
     """Robust z-score of each report's max_temp against the other reports of its
-    location and day (median and median absolute deviation)."""
+    location and day (median and median absolute deviation).
+
+    Both medians are taken over the same window, so the reports are shuffled once.
+    """
     rows = conformed.where(F.col("location_key").isNotNull() & F.col("max_temp").isNotNull()) \
                     .select("obs_id", "location_key", "date_key", "max_temp")
-    keys = ["location_key", "date_key"]
-    centre = (rows.groupBy(*keys)
-                  .agg(F.count(F.lit(1)).alias("n"), F.median("max_temp").alias("m"))
-                  .where(F.col("n") >= min_reports).drop("n"))
-    centred = rows.join(centre, keys, "inner")
-    spread = (centred.groupBy(*keys)
-                     .agg(F.median(F.abs(F.col("max_temp") - F.col("m"))).alias("mad")))
-    scored = centred.join(spread, keys, "inner")
+    there = Window.partitionBy("location_key", "date_key")
+    scored = (rows.withColumn("n", F.count(F.lit(1)).over(there)).where(F.col("n") >= min_reports)
+                  .withColumn("m", F.median("max_temp").over(there))
+                  .withColumn("mad", F.median(F.abs(F.col("max_temp") - F.col("m"))).over(there)))
     z = F.when(F.col("mad") != 0, (F.col("max_temp") - F.col("m")) / (1.4826 * F.col("mad")))
     return scored.select("obs_id", "location_key", "date_key", "max_temp",
                          z.alias("robust_z"),

@@ -108,13 +108,14 @@ def heatwave_events(daily: DataFrame, threshold: float = 35.0, min_days: int = 3
 def record_temperatures(conformed: DataFrame) -> DataFrame:
     """All-time record high and low per location, each with the earliest day it was set.
 
-    ``min_by`` over a (value, date) ordering finds the record and its first day
-    in the same partial aggregation.
+    Reports are reduced to the extremes of each day first. ``min_by`` over a
+    (value, date) ordering, which has to sort its input, then sees the days only.
     """
+    days = (conformed.where(F.col("location_key").isNotNull()).groupBy("location_key", "obs_date")
+            .agg(F.max("max_temp").alias("max_temp"), F.min("min_temp").alias("min_temp")))
     hi = F.when(F.col("max_temp").isNotNull(), F.struct(-F.col("max_temp"), F.col("obs_date")))
     lo = F.when(F.col("min_temp").isNotNull(), F.struct(F.col("min_temp"), F.col("obs_date")))
-    return (conformed.where(F.col("location_key").isNotNull())
-            .groupBy("location_key")
+    return (days.groupBy("location_key")
             .agg(F.max("max_temp").alias("record_high"),
                  F.min_by("obs_date", hi).alias("record_high_date"),
                  F.min("min_temp").alias("record_low"),
