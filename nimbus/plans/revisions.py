@@ -72,6 +72,8 @@ def summary_revision_history(obs: DataFrame, locations: DataFrame) -> DataFrame:
     changed = reduce(Column.__or__, [value_changed(F.col(f"before.now.{m}"), F.col(f"now.{m}")) for m in MEASURES])
     begins = F.col("before").isNull() | ~F.col("before.until").eqNullSafe(F.col("day")) | changed
     series = before.withColumn("series", F.sum(begins.cast("int")).over(in_order))
+    # The measures of a series are equal but for rounding, so any of them will do.
     return (series.groupBy(*SUMMARY_KEY, "series")
-            .agg(F.min_by("now", "day").alias("now"), F.min("day").alias("valid_from"), F.max_by("until", "day").alias("valid_to"))
-            .select(*[F.col(c if c in SUMMARY_KEY else f"now.{c}").alias(c) for c in SUMMARY_COLUMNS], "valid_from", "valid_to"))
+            .agg(*[F.min(f"now.{m}").alias(m) for m in MEASURES], F.min("day").alias("valid_from"),
+                 F.when(F.bool_and(F.col("until").isNotNull()), F.max("until")).alias("valid_to"))
+            .select(*SUMMARY_COLUMNS, "valid_from", "valid_to"))
