@@ -12,6 +12,7 @@ from nimbus.sources.warehouse import WAREHOUSE, Warehouse
 # Jobs that keep tables, files or stream state in the warehouse.
 JOBS = [
     "aggregate_presentation",
+    "corrected_csv_refresh",
 ]
 
 
