@@ -13,6 +13,7 @@ from nimbus.sources.warehouse import WAREHOUSE, Warehouse
 JOBS = [
     "aggregate_presentation",
     "corrected_csv_refresh",
+    "delivery_withdrawal",
 ]
 
 
