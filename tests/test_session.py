@@ -14,6 +14,7 @@ JOBS = [
     "aggregate_presentation",
     "corrected_csv_refresh",
     "delivery_withdrawal",
+    "dim_date",
 ]
 
 
