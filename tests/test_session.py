@@ -15,6 +15,7 @@ JOBS = [
     "corrected_csv_refresh",
     "delivery_withdrawal",
     "dim_date",
+    "dim_location",
 ]
 
 
