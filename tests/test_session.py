@@ -16,6 +16,7 @@ JOBS = [
     "delivery_withdrawal",
     "dim_date",
     "dim_location",
+    "dim_weather_condition",
 ]
 
 
