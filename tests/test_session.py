@@ -39,3 +39,17 @@ def test_rows_without_files_are_an_error(spark, warehouse_dir, monkeypatch):
         with pytest.raises(OSError, match="share"):
             wh.replace(spark.range(3).selectExpr("id", "id AS v"), WAREHOUSE, "t", partition_by)
     assert not Warehouse(spark).exists(WAREHOUSE, "t")
+
+
+# Jobs that read CSV files from a folder, with what they take besides.
+FILE_JOBS = {
+    "csv_files_to_staging": (),
+}
+
+
+@pytest.mark.parametrize("job", FILE_JOBS)
+def test_file_job_runs_on_a_cluster_with_a_mounted_warehouse(spark, sf001, monkeypatch, tmp_path, job):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    (tmp_path / "a.csv").write_text("Date,Location,MinTemp,MaxTemp\n2024-01-05,Made Up,1.0,2.0\n")
+    given = {"source_dir": sf001}
+    assert not getattr(jobs, job)(spark, str(tmp_path), *[given[name] for name in FILE_JOBS[job]]).isEmpty()
