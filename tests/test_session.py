@@ -17,6 +17,7 @@ JOBS = [
     "dim_date",
     "dim_location",
     "dim_weather_condition",
+    "full_refresh",
 ]
 
 
