@@ -18,6 +18,7 @@ JOBS = [
     "dim_location",
     "dim_weather_condition",
     "full_refresh",
+    "extract_to_staging",
 ]
 
 
