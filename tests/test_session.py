@@ -46,6 +46,7 @@ def test_rows_without_files_are_an_error(spark, warehouse_dir, monkeypatch):
 # Jobs that read CSV files from a folder, with what they take besides.
 FILE_JOBS = {
     "csv_files_to_staging": (),
+    "incremental_csv_refresh": ("source_dir",),
 }
 
 
