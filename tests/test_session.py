@@ -19,6 +19,7 @@ JOBS = [
     "dim_weather_condition",
     "full_refresh",
     "extract_to_staging",
+    "incremental_summary_merge",
 ]
 
 
