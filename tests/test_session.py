@@ -20,6 +20,7 @@ JOBS = [
     "full_refresh",
     "extract_to_staging",
     "incremental_summary_merge",
+    "interrupted_refresh_recovery",
 ]
 
 
