@@ -21,6 +21,7 @@ JOBS = [
     "extract_to_staging",
     "incremental_summary_merge",
     "interrupted_refresh_recovery",
+    "layer_sql_query",
 ]
 
 
