@@ -22,6 +22,7 @@ JOBS = [
     "incremental_summary_merge",
     "interrupted_refresh_recovery",
     "layer_sql_query",
+    "layer_reconciliation",
 ]
 
 
