@@ -23,6 +23,7 @@ JOBS = [
     "interrupted_refresh_recovery",
     "layer_sql_query",
     "layer_reconciliation",
+    "named_summary_report",
 ]
 
 
