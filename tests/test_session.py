@@ -24,6 +24,7 @@ JOBS = [
     "layer_sql_query",
     "layer_reconciliation",
     "named_summary_report",
+    "observation_quarantine",
 ]
 
 
