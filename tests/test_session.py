@@ -25,6 +25,7 @@ JOBS = [
     "layer_reconciliation",
     "named_summary_report",
     "observation_quarantine",
+    "parallel_feed_merge",
 ]
 
 
