@@ -26,6 +26,7 @@ JOBS = [
     "named_summary_report",
     "observation_quarantine",
     "parallel_feed_merge",
+    "rain_tomorrow_classifier",
 ]
 
 
