@@ -27,6 +27,7 @@ JOBS = [
     "observation_quarantine",
     "parallel_feed_merge",
     "rain_tomorrow_classifier",
+    "recent_summaries_json",
 ]
 
 
