@@ -28,6 +28,7 @@ JOBS = [
     "parallel_feed_merge",
     "rain_tomorrow_classifier",
     "recent_summaries_json",
+    "streaming_on_time_rainfall",
 ]
 
 
