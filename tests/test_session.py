@@ -29,6 +29,7 @@ JOBS = [
     "rain_tomorrow_classifier",
     "recent_summaries_json",
     "streaming_on_time_rainfall",
+    "run_log_streaming_state",
 ]
 
 
