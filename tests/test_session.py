@@ -30,6 +30,7 @@ JOBS = [
     "recent_summaries_json",
     "streaming_on_time_rainfall",
     "run_log_streaming_state",
+    "streaming_daily_summary",
 ]
 
 
