@@ -31,6 +31,7 @@ JOBS = [
     "streaming_on_time_rainfall",
     "run_log_streaming_state",
     "streaming_daily_summary",
+    "summary_backfill_range",
 ]
 
 
