@@ -32,6 +32,7 @@ JOBS = [
     "run_log_streaming_state",
     "streaming_daily_summary",
     "summary_backfill_range",
+    "summary_json_export",
 ]
 
 
