@@ -51,7 +51,7 @@ def daily_rainfall(counted: DataFrame, locations: DataFrame) -> DataFrame:
     The version rule applies among the counted reports only.
     """
     latest = counted.groupBy("obs_id").agg(F.max("ingested_at").alias("ingested_at"))
-    current = counted.join(latest, ["obs_id", "ingested_at"], "left_semi").dropDuplicates(["obs_id"])
+    current = counted.join(latest.hint("merge"), ["obs_id", "ingested_at"], "left_semi").dropDuplicates(["obs_id"])
     conformed = conform_rows(attach_location_key(current, locations))
     return (conformed.groupBy("location_key", "date_key")
                      .agg(F.count(F.lit(1)).alias("reports"),
@@ -95,11 +95,14 @@ class OnTimeRainfallStream:
 
     def _current(self, rows: DataFrame, landed: DataFrame) -> DataFrame:
         """The counted reports among ``rows`` that are the newest counted version
-        of their report id; other versions are found with a narrow scan."""
+        of their report id; other versions are found with a narrow scan.
+
+        The ids grow with the reports, so they are never broadcast.
+        """
         ids = rows.select("obs_id").distinct()
-        latest = (landed.select("obs_id", "ingested_at").join(ids, "obs_id", "left_semi")
+        latest = (landed.select("obs_id", "ingested_at").join(ids.hint("merge"), "obs_id", "left_semi")
                         .groupBy("obs_id").agg(F.max("ingested_at").alias("ingested_at")))
-        return (rows.join(latest, ["obs_id", "ingested_at"], "left_semi")
+        return (rows.join(latest.hint("merge"), ["obs_id", "ingested_at"], "left_semi")
                     .dropDuplicates(["obs_id"]).drop("obs_month", "batch"))
 
     @staticmethod
@@ -130,7 +133,7 @@ class OnTimeRainfallStream:
         if before is None:
             return []
         ids = landed.where(F.col("batch") == batch_id).select("obs_id").distinct()
-        days = landed.join(ids, "obs_id", "left_semi").select(parse_obs_date(F.col("obs_date")).alias("day"))
+        days = landed.join(ids.hint("merge"), "obs_id", "left_semi").select(parse_obs_date(F.col("obs_date")).alias("day"))
         closed = days.where(_close_at(F.col("day")) <= ntz_literal(before)).distinct()
         return [row.day for row in closed.collect()]  # bounded by the calendar
 

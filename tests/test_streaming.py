@@ -108,3 +108,10 @@ def test_run_log_stream_matches_current_state(spark, sf001):
     for r in got.collect():
         expect = r.status == "running" and r.start_time < newest - dt.timedelta(hours=6)
         assert r.stuck == expect
+
+
+def test_report_ids_are_not_broadcast(spark):
+    rows = spark.range(5).selectExpr("id AS obs_id", "timestamp_ntz'2024-01-01' AS ingested_at", "202401 AS obs_month", "0 AS batch")
+    current = rainfall_stream.OnTimeRainfallStream(spark, "unused", rows)._current(rows, rows)
+    assert "Broadcast" not in current._jdf.queryExecution().executedPlan().toString()
+    assert current.count() == 5
